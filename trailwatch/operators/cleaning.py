@@ -75,3 +75,20 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(good).cast("bigint").alias("rows_out"),
     )
     return agg
+
+
+def clean_with_audit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows and the cleaning audit from one shared grouping of the normalised
+    rows; the grouping is written once to the shared checkpoint folder so both results
+    (and everything built on the cleaned rows) read it instead of re-shuffling."""
+    from trailwatch.operators.detection import materialize
+    norm = normalized_rows(raw)
+    groups = materialize(norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("_n")))
+    good = F.col("timestamp").isNotNull()
+    audit = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_in"),
+        F.coalesce(F.sum(F.when(~good, F.col("_n"))), F.lit(0)).cast("bigint").alias("bad_timestamps"),
+        F.coalesce(F.sum(F.when(good, F.col("_n") - 1)), F.lit(0)).cast("bigint").alias("duplicates"),
+        F.count_if(good).cast("bigint").alias("rows_out"),
+    )
+    return groups.filter(good).drop("_n"), audit
