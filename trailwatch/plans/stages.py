@@ -74,3 +74,12 @@ def score_with_saved_forest(spark: SparkSession, tables_dir: str, model_id: int
     engineered = features.engineer(cleaning.clean_activity(load(spark, tables_dir, "activity_log")))
     model = latest_forest(spark, tables_dir, model_id)
     return detection.score_with_saved(engineered, model)
+
+
+def most_anomalous_users(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The users with most anomalies after a fresh detection run over the activity log:
+    clean, engineer, fit the forest, score, then rank users."""
+    engineered = detection.materialize(
+        features.engineer(cleaning.clean_activity(load(spark, tables_dir, "activity_log"))))
+    scored, _, _ = detection.detect(engineered)
+    return analytics.top_anomalous_users(scored, k)
