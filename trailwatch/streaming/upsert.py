@@ -1,0 +1,33 @@
+"""An idempotent upsert table for streaming aggregates in update mode.
+
+Each micro-batch's updated rows are written under ``batch_id=<n>`` with dynamic
+partition overwrite, so a replayed batch replaces its own output. The current table
+is the newest version of every key: a grouping on the key that keeps the row of the
+largest batch id."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailwatch.session import path_exists
+
+
+def upsert_writer(folder: str):
+    """A ``foreachBatch`` function appending one batch's updated rows idempotently."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(folder))
+    return write
+
+
+def current_rows(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest version of each key."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    updates = spark.read.parquet(folder)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
