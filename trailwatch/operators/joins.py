@@ -41,7 +41,9 @@ def global_row_number(df: DataFrame, order: list, name: str, partitions: int | N
 
     Rows are range-partitioned on the order and sorted within each partition; a
     row's number is its position in its partition plus the rows of all earlier
-    partitions, which come from a small per-partition count that is broadcast."""
+    partitions, which come from a small per-partition count that is broadcast. The
+    tagged rows are stored once (the range split is sampled afresh by every job that
+    recomputes it, so the count and the numbering must read the same stored split)."""
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,6 +51,8 @@ def global_row_number(df: DataFrame, order: list, name: str, partitions: int | N
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright("_mid", 33))
               .withColumn("_pos", F.col("_mid") - F.shiftleft("_pid", 33)))
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Read-side stand-in for a quoted empty field, so '' is not confused with null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -37,11 +40,12 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Values that do not convert become null rather than failing the read."""
     text = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("inferSchema", "false").option("emptyValue", "").csv(path))
+            .option("inferSchema", "false").option("emptyValue", _EMPTY_MARK).csv(path))
     cols = []
     for field in schema.fields:
         if field.name in text.columns:
-            c = F.col(f"`{field.name}`")
+            raw = F.col(f"`{field.name}`")
+            c = F.when(raw == _EMPTY_MARK, F.lit("")).otherwise(raw)
             cols.append((c if isinstance(field.dataType, T.StringType) else c.try_cast(field.dataType))
                         .alias(field.name))
         else:

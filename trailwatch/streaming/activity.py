@@ -201,11 +201,14 @@ def _running_profile(key, batches, state):
 
 
 def score_stream(spark: SparkSession, silver: str, out: str, checkpoint: str, forest: Forest,
-                 trusted: list[str] = TRUSTED_CITIES, max_files: int | None = None,
-                 available_now: bool = True):
+                 trusted: list[str] = TRUSTED_CITIES, available_now: bool = True):
     """Score cleaned events as they arrive: features, per-user running figures kept as
-    state, then the saved forest; scored rows are appended to ``out``."""
-    events = cleaned_events(spark, silver, max_files)
+    state, then the saved forest; scored rows are appended to ``out``.
+
+    Running figures follow collection order, so each micro-batch takes whole committed
+    batches of the cleaned stream (no file limit: a limit could split a cleaned batch
+    and let earlier-collected rows arrive after later ones)."""
+    events = cleaned_events(spark, silver)
     profiled = events.groupBy("user_id").applyInPandasWithState(
         _running_profile, _PROFILE_OUT, _PROFILE_STATE, "append", GroupStateTimeout.NoTimeout)
     feats = features.add_flags(features.add_time_features(profiled), trusted)

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_ROWS_PER_FILE = 2_000_000
+
+
 def land_in_order(df: DataFrame, order_col: str, folder: str, groups: int = 8) -> int:
-    """Write ``df`` to ``folder`` as ``groups`` successive appends, each holding a
-    contiguous range of ``order_col`` (split at approximate quantiles). Returns the
-    number of groups written."""
+    """Write ``df`` to ``folder`` as successive single-file appends, each holding a
+    contiguous range of ``order_col`` (split at approximate quantiles), so that files
+    are created, and picked up, in that order. At least ``groups`` files are written,
+    more when needed to keep each under ``MAX_ROWS_PER_FILE`` rows. Returns the number
+    of files written."""
+    groups = max(groups, -(-df.count() // MAX_ROWS_PER_FILE))
     qs = [i / groups for i in range(1, groups)]
     numeric = F.unix_micros(F.col(order_col).cast("timestamp")) if dict(df.dtypes)[order_col].startswith(
         "timestamp") else F.col(order_col)
@@ -26,6 +32,6 @@ def land_in_order(df: DataFrame, order_col: str, folder: str, groups: int = 8) -
             cond = cond & (numeric > F.lit(lo))
         if hi is not None:
             cond = cond & (numeric <= F.lit(hi))
-        df.filter(cond).write.mode("append").parquet(folder)
+        df.filter(cond).coalesce(1).write.mode("append").parquet(folder)
         written += 1
     return written
