@@ -9,9 +9,9 @@ from trailwatch.schema import MISSING_TOKENS, UNKNOWN_MARKERS
 
 # Characters a general-purpose string strip removes from both ends: ASCII white space and
 # separator controls, next line, no-break space and the Unicode space separators.
-WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def is_missing(c: Column) -> Column:
@@ -24,8 +24,9 @@ def null_if_missing(c: Column) -> Column:
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing white space, including tabs and no-break spaces."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, including tabs and no-break spaces
+    (a character-set trim, much cheaper than a regular expression)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def fill_unknown(c: Column) -> Column:

@@ -19,7 +19,8 @@ def parse_wall_clock(c: Column) -> Column:
     Anything else (impossible dates, hour 25, day-first forms, epoch numbers,
     words, empty text) gives null."""
     text = strip_unicode(c)
-    normal = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
+    # In text that matched, 'T' can only be the separator and 'Z' only the suffix.
+    normal = F.translate(text, "TZ", " ")
     return F.when(text.rlike(_ISO_WALL_CLOCK), normal.try_cast("timestamp_ntz"))
 
 

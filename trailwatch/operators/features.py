@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.operators.joins import attach_per_key
+from trailwatch.operators.joins import MAX_BROADCAST_ROWS, attach_per_key
 from trailwatch.schema import SUMMARY_FEATURES, TRUSTED_CITIES
 
 # Volume sums are exact decimals so per-user means do not depend on summation order.
@@ -56,21 +56,43 @@ def user_profiles(df: DataFrame) -> DataFrame:
     )
 
 
-def add_user_profiles(df: DataFrame) -> DataFrame:
-    """Attach the user's whole-history figures to every event (aggregate, then join)."""
-    return attach_per_key(df, user_profiles(df), ["user_id"])
+def add_user_profiles(df: DataFrame, max_users: int | None = None) -> DataFrame:
+    """Attach the user's whole-history figures to every event (aggregate, then join).
 
+    With a proven bound on the number of users at or under the broadcast limit, the
+    per-user table is broadcast within the same job (it shares the events' shuffle, so
+    nothing is computed twice). Otherwise its size is checked after materializing it,
+    and a salted join takes over when it is too large to broadcast."""
+    profiles = user_profiles(df)
+    if max_users is not None and max_users <= MAX_BROADCAST_ROWS:
+        return df.join(F.broadcast(profiles), "user_id", "left")
+    return attach_per_key(df, profiles, ["user_id"])
 
-def engineer(clean: DataFrame, trusted: list[str] = TRUSTED_CITIES) -> DataFrame:
-    """Cleaned events plus the eight engineered columns, in stage order."""
+
+def user_count_bound(raw: DataFrame) -> int:
+    """An exact upper bound on the number of cleaned user ids: the distinct raw ids plus
+    one ('unknown'). Cleaning only trims, blanks or replaces ids, so it never adds more.
+    Reading one column and de-duplicating it is cheap next to the event pipeline."""
+    return raw.select("user_id").distinct().count() + 1
+
+
+def engineer(clean: DataFrame, trusted: list[str] = TRUSTED_CITIES, max_users: int | None = None) -> DataFrame:
+    """Cleaned events plus the eight engineered columns, in stage order. ``max_users``
+    is a proven bound on distinct users (see ``user_count_bound``), if known."""
     base_cols = clean.columns
     feats = add_flags(add_time_features(clean), trusted)
-    out = add_user_profiles(feats)
+    out = add_user_profiles(feats, max_users)
     return out.select(*base_cols, "hour_of_day", "day_of_week", "is_night_login",
                       "is_foreign_location", "is_failed", "actions_per_user",
                       "avg_data_volume_per_user", "failed_attempts_per_user")
 
 
+def engineer_raw(raw: DataFrame, trusted: list[str] = TRUSTED_CITIES) -> DataFrame:
+    """Clean ``raw`` and engineer it in one plan, bounding the per-user table first."""
+    from trailwatch.operators.cleaning import clean_activity
+    return engineer(clean_activity(raw), trusted, user_count_bound(raw))
+
+
 def feature_summary(engineered: DataFrame, features: list[str] = SUMMARY_FEATURES) -> DataFrame:
     """Mean and sample standard deviation of each feature, one aggregation pass,
     then unpivoted to one row per feature with its position."""

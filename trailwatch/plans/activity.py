@@ -70,7 +70,7 @@ SELECT CAST((SELECT COUNT(*) FROM activity_log) AS BIGINT) AS rows_in,
 
 def engineered_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned events with time, location, failure and per-user columns."""
-    return features.engineer(cleaning.clean_activity(_activity(spark, tables_dir)))
+    return features.engineer_raw(_activity(spark, tables_dir))
 
 
 ENGINEERED_ACTIVITY_SQL = ENGINEERED_ACTIVITY

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailwatch.operators import analytics, cleaning, detection, evaluation, features
+from trailwatch.operators import analytics, detection, evaluation, features
 from trailwatch.tables import load
 
 
 def _engineered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.engineer(cleaning.clean_activity(load(spark, tables_dir, "activity_log")))
+    return features.engineer_raw(load(spark, tables_dir, "activity_log"))
 
 
 def plant_scenarios(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

@@ -31,7 +31,7 @@ def clean_and_engineer(raw: DataFrame, stage_dir: str) -> DataFrame:
     ``stage_dir/events`` with its audit and feature summary; return the stored stage."""
     spark = raw.sparkSession
     clean, audit = cleaning.clean_with_audit(raw)
-    engineered = features.engineer(clean)
+    engineered = features.engineer(clean, max_users=features.user_count_bound(raw))
     engineered.write.mode("overwrite").parquet(f"{stage_dir}/events")
     stage = spark.read.parquet(f"{stage_dir}/events")
     write_report(audit, f"{stage_dir}/audit", "cleaning audit")
@@ -71,7 +71,7 @@ def detect_anomalies_activity(spark: SparkSession, tables_dir: str, stage_dir: s
 
 def score_with_saved_forest(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
     """Engineered activity rows scored by the latest saved forest (or ``model_id``)."""
-    engineered = features.engineer(cleaning.clean_activity(load(spark, tables_dir, "activity_log")))
+    engineered = features.engineer_raw(load(spark, tables_dir, "activity_log"))
     model = latest_forest(spark, tables_dir, model_id)
     return detection.score_with_saved(engineered, model)
 
@@ -79,7 +79,6 @@ def score_with_saved_forest(spark: SparkSession, tables_dir: str, model_id: int
 def most_anomalous_users(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The users with most anomalies after a fresh detection run over the activity log:
     clean, engineer, fit the forest, score, then rank users."""
-    engineered = detection.materialize(
-        features.engineer(cleaning.clean_activity(load(spark, tables_dir, "activity_log"))))
+    engineered = detection.materialize(features.engineer_raw(load(spark, tables_dir, "activity_log")))
     scored, _, _ = detection.detect(engineered)
     return analytics.top_anomalous_users(scored, k)
