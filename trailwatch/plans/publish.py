@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.operators import analytics
+from trailwatch.plans.logs import log_rows
 from trailwatch.schema import SCORED_SCHEMA
 from trailwatch.session import fresh_folder
 from trailwatch.sources.stage_files import read_stage_csv, write_stage_csv
@@ -37,16 +38,19 @@ def standard_summaries(table: DataFrame, as_of=None) -> dict[str, DataFrame]:
     }
 
 
-def publish_table(scored: DataFrame, location: str, name: str = "cloud_logs", as_of=None) -> DataFrame:
+def publish_table(scored: DataFrame, location: str, name: str = "cloud_logs", as_of=None,
+                  summaries_dir: str | None = None) -> DataFrame:
     """Replace catalog table ``name`` (stored at ``location``) with the labelled scored
-    events, then run and log the standard summaries against it."""
+    events, then run the standard summaries against it; each summary is stored under
+    ``summaries_dir`` (default: beside the table) and a bounded sample is logged."""
     spark = scored.sparkSession
     labelled = analytics.label_and_grade(scored)
     labelled.write.mode("overwrite").option("path", location).saveAsTable(name)
     table = spark.table(name)
+    summaries_dir = summaries_dir or f"{location.rstrip('/')}_summaries"
     for title, df in standard_summaries(table, as_of).items():
-        for row in df.collect():
-            log.info("%s: %s", title, row.asDict())
+        df.write.mode("overwrite").parquet(f"{summaries_dir}/{title}")
+        log_rows(log, spark.read.parquet(f"{summaries_dir}/{title}"), title)
     return table
 
 

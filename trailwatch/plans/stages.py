@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.operators import analytics, cleaning, detection, features
+from trailwatch.plans.logs import log_rows
 from trailwatch.plans.models import latest_forest
 from trailwatch.session import fresh_folder
 from trailwatch.tables import load
@@ -21,8 +22,7 @@ def write_report(df: DataFrame, path: str, title: str) -> DataFrame:
     """Store a small report table and log its rows."""
     df.write.mode("overwrite").parquet(path)
     stored = df.sparkSession.read.parquet(path)
-    for row in stored.collect():
-        log.info("%s: %s", title, row.asDict())
+    log_rows(log, stored, title)
     return stored
 
 
