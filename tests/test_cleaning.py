@@ -29,7 +29,8 @@ def dirty_rows(spark):
 
 
 @pytest.mark.parametrize("name", ["clean_activity_log", "fill_ingest_defaults", "cleaning_audit",
-                                  "flag_foreign_location", "user_activity_profile", "indicator_counts"])
+                                  "flag_foreign_location", "user_activity_profile", "indicator_counts",
+                                  "failure_ratio_by_user_hour", "locations_per_user"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, scale):
     d = data_dir(scale)

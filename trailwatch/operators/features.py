@@ -145,3 +145,22 @@ def distinct_ips_estimate(clean: DataFrame, relative_sd: float = 0.01) -> DataFr
     ip = F.when(F.col("ip_address") != "unknown", F.col("ip_address"))
     return clean.groupBy("user_id").agg(
         F.approx_count_distinct(ip, relative_sd).cast("bigint").alias("distinct_ips"))
+
+
+def failure_ratio_by_user_hour(clean: DataFrame) -> DataFrame:
+    """Per user and hour of day: events, failures (status exactly 'failed') and their
+    share, to tell habitual failures from bursts. One partial aggregation."""
+    hour = F.hour("timestamp").cast("int")
+    agg = clean.groupBy("user_id", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.count_if(F.col("status") == "failed").cast("bigint").alias("failed_events"))
+    return agg.withColumn("failure_ratio", (F.col("failed_events") / F.col("events")).cast("double"))
+
+
+def locations_per_user(clean: DataFrame, trusted: list[str] = TRUSTED_CITIES) -> DataFrame:
+    """Per user: distinct cleaned locations and how many of them are foreign (exact; the
+    distinct step groups by (user, location), so a hot user is spread by location)."""
+    pairs = clean.select("user_id", "location").distinct()
+    return pairs.groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("locations"),
+        F.count_if(foreign_flag(F.col("location"), trusted) == 1).cast("bigint").alias("foreign_locations"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.operators import cleaning, features
 from trailwatch.plans.sql_fragments import (
-    CLEAN_ACTIVITY, ENGINEERED_ACTIVITY, NORMALIZED_ACTIVITY, _TOKENS)
+    CLEAN_ACTIVITY, ENGINEERED_ACTIVITY, NORMALIZED_ACTIVITY, TRUSTED_CITY_LIST, _TOKENS)
 from trailwatch.tables import load
 
 
@@ -137,3 +137,30 @@ def approx_distinct_ips_per_user(spark: SparkSession, tables_dir: str) -> DataFr
     return features.distinct_ips_estimate(cleaning.clean_activity(_activity(spark, tables_dir)))
 
 
+
+
+def failure_ratio_by_user_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and hour of day: events, failures and the failure share."""
+    return features.failure_ratio_by_user_hour(cleaning.clean_activity(_activity(spark, tables_dir)))
+
+
+FAILURE_RATIO_BY_USER_HOUR_SQL = f"""
+WITH c AS ({CLEAN_ACTIVITY})
+SELECT user_id, CAST(hour("timestamp") AS INTEGER) AS hour_of_day, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(SUM(CASE WHEN status = 'failed' THEN 1 ELSE 0 END) AS BIGINT) AS failed_events,
+       CAST(SUM(CASE WHEN status = 'failed' THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS failure_ratio
+FROM c GROUP BY 1, 2
+"""
+
+
+def locations_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: distinct cleaned locations and how many are foreign."""
+    return features.locations_per_user(cleaning.clean_activity(_activity(spark, tables_dir)))
+
+
+LOCATIONS_PER_USER_SQL = f"""
+WITH c AS ({CLEAN_ACTIVITY}), p AS (SELECT DISTINCT user_id, location FROM c)
+SELECT user_id, CAST(COUNT(*) AS BIGINT) AS locations,
+       CAST(SUM(CASE WHEN location IN ({TRUSTED_CITY_LIST}) THEN 0 ELSE 1 END) AS BIGINT) AS foreign_locations
+FROM p GROUP BY user_id
+"""
