@@ -73,3 +73,13 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-9)
                 assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-12), (c, a, b)
             else:
                 assert x == y, (c, a, b)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints (after running, it shows the final plan)."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()

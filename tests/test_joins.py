@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tests.reference import plan_text
 from trailwatch.operators import features
 from trailwatch.operators.joins import attach_per_key, global_row_number, spread
 
@@ -16,7 +17,7 @@ def test_salted_join_matches_broadcast_join(spark):
     profiles = features.user_profiles(events)
     broadcast = attach_per_key(events, profiles, ["user_id"])
     salted = attach_per_key(events, profiles, ["user_id"], max_broadcast_rows=0, salt_ways=16)
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan_text(salted, "extended")
     assert sorted(broadcast.collect()) == sorted(salted.collect())
     assert salted.count() == events.count()
 

@@ -1,13 +1,13 @@
 """Physical-plan checks: work stays in the JVM, filters and columns reach the scan, and
 nothing funnels all events through one task."""
 
-from tests.reference import data_dir
+from tests.reference import data_dir, plan_text
 from trailwatch.operators import alerts
 from trailwatch.plans import activity, models, scored
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def test_no_row_at_a_time_python(spark):
@@ -42,6 +42,6 @@ def test_top_k_uses_take_ordered(spark):
 
 def test_incident_numbering_avoids_single_partition(spark):
     df = alerts.rank_incidents(spark.read.parquet(f"{data_dir('sf0.001')}/scored_events.parquet"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    plan = plan_text(df, "extended")
     assert "RepartitionByExpression" in plan or "LogicalRDD" in plan
     assert df.rdd.getNumPartitions() >= 1

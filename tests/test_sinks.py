@@ -2,7 +2,7 @@ import datetime as dt
 
 import numpy as np
 
-from tests.reference import data_dir
+from tests.reference import data_dir, plan_text
 from trailwatch.plans import activity, merge, publish, report
 
 from trailwatch.session import fresh_folder
@@ -51,7 +51,7 @@ def test_publish_by_date_reruns_replace_only_their_dates(spark):
     n = full.count()
     rerun = publish.publish_scored_by_date(spark, d, folder, dates=["2024-01-05", None])
     assert rerun.count() == n and rerun.select("row_id").distinct().count() == n
-    plan = rerun.filter("event_date = DATE'2024-01-05'")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(rerun.filter("event_date = DATE'2024-01-05'"))
     assert "PartitionFilters" in plan
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.operators import cleaning
-from trailwatch.session import fresh_folder, path_exists
+from trailwatch.session import fresh_folder, read_parquet_if_exists
 from trailwatch.tables import load
 
 log = logging.getLogger(__name__)
@@ -24,9 +24,10 @@ STORE_COLUMNS = ["user_id", "timestamp", "action", "resource", "ip_address", "lo
 
 
 def applied_dates(spark: SparkSession, store_dir: str) -> set:
-    if not path_exists(spark, f"{store_dir}/applied"):
+    applied = read_parquet_if_exists(spark, f"{store_dir}/applied")
+    if applied is None:
         return set()
-    return {r["batch_date"] for r in spark.read.parquet(f"{store_dir}/applied").select("batch_date").distinct().collect()}
+    return {r["batch_date"] for r in applied.select("batch_date").distinct().collect()}
 
 
 def merge_batches(raw: DataFrame, store_dir: str, dates_per_job: int = 16, max_jobs: int | None = None,
@@ -45,8 +46,9 @@ def merge_batches(raw: DataFrame, store_dir: str, dates_per_job: int = 16, max_j
         group = todo[i:i + dates_per_job]
         batch = cleaning.clean_activity(with_day.filter(F.col("batch_date").isin(group)).drop("batch_date"))
         batch = batch.withColumn("batch_date", F.to_date("collected_at"))
-        if path_exists(spark, f"{store_dir}/events"):
-            stored = spark.read.parquet(f"{store_dir}/events").filter(F.col("batch_date").isin(group))
+        stored = read_parquet_if_exists(spark, f"{store_dir}/events")
+        if stored is not None:
+            stored = stored.filter(F.col("batch_date").isin(group))
             batch = batch.join(stored, STORE_COLUMNS + ["batch_date"], "left_anti")
         batch.select(*STORE_COLUMNS, "batch_date").write.mode("append").partitionBy("batch_date") \
             .parquet(f"{store_dir}/events")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwatch.session import path_exists
+from trailwatch.session import read_parquet_if_exists
 
 
 def upsert_writer(folder: str):
@@ -24,9 +24,9 @@ def upsert_writer(folder: str):
 
 def current_rows(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
     """The newest version of each key."""
-    if not path_exists(spark, folder):
+    updates = read_parquet_if_exists(spark, folder)
+    if updates is None:
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(folder)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v"))
