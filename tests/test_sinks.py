@@ -79,3 +79,13 @@ def test_report_and_charts(spark):
     assert text[0].value == "=" * 50 and text[-1].value == "=" * 50
     charts = {r.chart: r.rows for r in report.chart_tables(spark, d, fresh_folder(spark, "charts_test")).collect()}
     assert charts["hourly_anomaly_histogram"] == 24 and charts["user_risk_leaderboard"] <= 10
+
+
+def test_stage_round_trip_both_formats(spark):
+    from trailwatch.sources.stage_files import read_stage, write_stage
+    scored = spark.read.parquet(f"{data_dir('sf0.001')}/scored_events.parquet")
+    for fmt in ("parquet", "csv"):
+        folder = fresh_folder(spark, f"stage_{fmt}")
+        write_stage(scored, folder, fmt)
+        back = read_stage(spark, folder, scored.schema, fmt)
+        assert back.exceptAll(scored).count() == 0 and scored.exceptAll(back).count() == 0

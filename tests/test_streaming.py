@@ -110,3 +110,20 @@ def test_ingest_stream_with_restart_and_late_file(spark):
 def test_registered_stream_job_runs(spark):
     out = streams.stream_new_foreign_locations(spark, data_dir("sf0.001"))
     assert out.count() > 0
+
+
+def test_rows_sharing_a_collection_time_see_each_other(spark):
+    import datetime as dt
+    work = fresh_folder(spark, "stream_ties_test")
+    t0, t1 = dt.datetime(2024, 1, 5, 10, 0, 0), dt.datetime(2024, 1, 5, 11, 0, 0)
+    # Made-up events: three rows collected at the same instant, then one later row.
+    rows = [("u", "2024-01-05 09:00:0%d" % i, "get", "r", "ip", "mumbai", 1.0 + i, "failed", t0) for i in range(3)]
+    rows.append(("u", "2024-01-05 10:30:00", "get", "r", "ip", "mumbai", 10.0, "success", t1))
+    raw = spark.createDataFrame(rows, activity.ACTIVITY_SCHEMA)
+    land_in_order(raw, "collected_at", f"{work}/landing", 2)
+    activity.clean_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/ck/c", max_files=1)
+    activity.score_stream(spark, f"{work}/silver", f"{work}/scored", f"{work}/ck/s",
+                          models.latest_forest(spark, data_dir("sf0.001")))
+    got = sorted((r.collected_at, r.actions_per_user, r.avg_data_volume_per_user, r.failed_attempts_per_user)
+                 for r in spark.read.parquet(f"{work}/scored").collect())
+    assert got == [(t0, 3, 2.0, 3)] * 3 + [(t1, 4, 4.0, 3)]

@@ -51,3 +51,25 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return text.select(*cols)
+
+
+def write_stage(df: DataFrame, path: str, format: str = "parquet") -> None:
+    """Replace the stage table at ``path`` (Parquet for storage, CSV for exchange)."""
+    if format == "csv":
+        write_stage_csv(df, path)
+    elif format == "parquet":
+        df.write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError(f"unknown stage format {format!r}; expected 'parquet' or 'csv'")
+
+
+def read_stage(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet") -> DataFrame:
+    """Reload a stage table into ``schema`` by column name; a value that no longer
+    converts (such as a bad timestamp) becomes null and its row stays."""
+    if format == "csv":
+        return read_stage_csv(spark, path, schema)
+    if format != "parquet":
+        raise ValueError(f"unknown stage format {format!r}; expected 'parquet' or 'csv'")
+    stored = spark.read.parquet(path)
+    return stored.select(*[(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in stored.columns
+                            else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
