@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailwatch.functions.text import fill_unknown, fill_volume, is_missing, null_if_missing, strip_unicode
 from trailwatch.functions.time import parse_wall_clock
 from trailwatch.operators.joins import spread
+from trailwatch.operators.lineage import materialize
 from trailwatch.schema import TEXT_COLUMNS
 
 _LOWERED = ("action", "status", "location")
@@ -84,7 +85,6 @@ def clean_with_audit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned rows and the cleaning audit from one shared grouping of the normalised
     rows; the grouping is written once to the shared checkpoint folder so both results
     (and everything built on the cleaned rows) read it instead of re-shuffling."""
-    from trailwatch.operators.detection import materialize
     norm = normalized_rows(raw)
     groups = materialize(norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("_n")))
     good = F.col("timestamp").isNotNull()

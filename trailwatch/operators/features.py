@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.operators.joins import MAX_BROADCAST_ROWS, attach_per_key
+from trailwatch.operators.lineage import materialize
 from trailwatch.schema import SUMMARY_FEATURES, TRUSTED_CITIES
 
 # Volume sums are exact decimals so per-user means do not depend on summation order.
@@ -93,7 +94,6 @@ def engineer_raw(raw: DataFrame, trusted: list[str] = TRUSTED_CITIES) -> DataFra
     each re-reading, re-normalizing and re-shuffling the raw log; the per-user table is
     bounded first so it can be broadcast."""
     from trailwatch.operators.cleaning import clean_activity
-    from trailwatch.operators.detection import materialize
     bound = user_count_bound(raw)
     return engineer(materialize(clean_activity(raw)), trusted, bound)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailwatch.session import ensure_checkpoint_dir
+from trailwatch.operators.lineage import materialize as store
 
 # A per-key table up to this many rows is shipped to every task instead of shuffling.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -25,8 +25,7 @@ def attach_per_key(fact: DataFrame, per_key: DataFrame, keys: list[str], how: st
     salts from a hash of its own values and the per-key rows are replicated once per
     salt, so even a key holding a third of all rows spreads over ``salt_ways`` tasks."""
     if materialize:
-        ensure_checkpoint_dir(fact.sparkSession)
-        per_key = per_key.checkpoint(eager=True)
+        per_key = store(per_key)
     if per_key.count() <= max_broadcast_rows:
         return fact.join(F.broadcast(per_key), keys, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_ways))
@@ -51,8 +50,7 @@ def global_row_number(df: DataFrame, order: list, name: str, partitions: int | N
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright("_mid", 33))
               .withColumn("_pos", F.col("_mid") - F.shiftleft("_pid", 33)))
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = store(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.operators import analytics, detection, evaluation, features
+from trailwatch.operators.lineage import materialize
 from trailwatch.tables import load
 
 
@@ -20,8 +21,8 @@ def plant_scenarios(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
 def planted_scenario_recall(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Plant, fit and score, then count flagged planted rows per scenario."""
     watchlist = load(spark, tables_dir, "watchlist")
-    planted = detection.materialize(evaluation.plant_scenarios(_engineered(spark, tables_dir), watchlist, seed))
+    planted = materialize(evaluation.plant_scenarios(_engineered(spark, tables_dir), watchlist, seed))
     scored, _, _ = detection.detect(planted, key_cols=evaluation.BASE_COLUMNS + ["scenario"], seed=seed)
-    scored = detection.materialize(scored)
+    scored = materialize(scored)
     users = evaluation.scenario_targets(watchlist)
     return evaluation.scenario_recall(scored, users, analytics.top_anomalous_users(scored, 5))

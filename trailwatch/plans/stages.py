@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.operators import analytics, cleaning, detection, features
+from trailwatch.operators.lineage import materialize
 from trailwatch.plans.logs import log_rows
 from trailwatch.plans.models import latest_forest
 from trailwatch.session import fresh_folder
@@ -79,6 +80,6 @@ def score_with_saved_forest(spark: SparkSession, tables_dir: str, model_id: int
 def most_anomalous_users(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The users with most anomalies after a fresh detection run over the activity log:
     clean, engineer, fit the forest, score, then rank users."""
-    engineered = detection.materialize(features.engineer_raw(load(spark, tables_dir, "activity_log")))
+    engineered = materialize(features.engineer_raw(load(spark, tables_dir, "activity_log")))
     scored, _, _ = detection.detect(engineered)
     return analytics.top_anomalous_users(scored, k)
