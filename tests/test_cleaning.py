@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference import assert_same_rows, data_dir
+from tests.duckdb_compare import assert_same_rows, data_dir
 from trailwatch.functions.time import parse_wall_clock
 from trailwatch.operators import cleaning, features
 from trailwatch.plans import activity
@@ -32,12 +32,12 @@ def dirty_rows(spark):
                                   "flag_foreign_location", "user_activity_profile", "indicator_counts",
                                   "failure_ratio_by_user_hour", "locations_per_user"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     d = data_dir(scale)
     assert_same_rows(getattr(activity, name)(spark, d), d, getattr(activity, name.upper() + "_SQL"))
 
 
-def test_engineered_matches_reference_sql(spark):
+def test_engineered_matches_duckdb_sql(spark):
     d = data_dir("sf0.01")
     assert_same_rows(activity.engineered_activity(spark, d), d, activity.ENGINEERED_ACTIVITY_SQL)
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference import data_dir
+from tests.duckdb_compare import data_dir
 from trailwatch.operators import detection, forest as forest_ops
 from trailwatch.operators.quantiles import interpolated_quantiles, values_at_ranks
 from trailwatch.plans import models

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tests.reference import plan_text
+from tests.duckdb_compare import plan_text
 from trailwatch.operators import features
 from trailwatch.operators.joins import attach_per_key, global_row_number, spread
 

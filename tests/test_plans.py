@@ -1,7 +1,7 @@
 """Physical-plan checks: work stays in the JVM, filters and columns reach the scan, and
 nothing funnels all events through one task."""
 
-from tests.reference import data_dir, plan_text
+from tests.duckdb_compare import data_dir, plan_text
 from trailwatch.operators import alerts
 from trailwatch.plans import activity, models, scored
 

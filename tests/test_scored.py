@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference import assert_same_rows, data_dir
+from tests.duckdb_compare import assert_same_rows, data_dir
 from trailwatch.functions import alerts as wording
 from trailwatch.functions.grading import risk_tier, severity
 from trailwatch.operators import alerts, analytics
@@ -12,7 +12,7 @@ QUERIES = [n[:-4].lower() for n in dir(scored) if n.endswith("_SQL")]
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     d = data_dir(scale)
     assert_same_rows(getattr(scored, name)(spark, d), d, getattr(scored, name.upper() + "_SQL"))
 

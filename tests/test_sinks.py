@@ -2,7 +2,7 @@ import datetime as dt
 
 import numpy as np
 
-from tests.reference import data_dir, plan_text
+from tests.duckdb_compare import data_dir, plan_text
 from trailwatch.plans import activity, merge, publish, report
 
 from trailwatch.session import fresh_folder

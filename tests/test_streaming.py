@@ -1,7 +1,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tests.reference import data_dir
+from tests.duckdb_compare import data_dir
 from trailwatch.operators import cleaning, features
 from trailwatch.plans import ingest, models, streams
 from trailwatch.session import fresh_folder

@@ -1,5 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the cleaning rules, shared by the reference
-queries of several jobs. Tables are addressed by their names."""
+"""The cleaning rules written as DuckDB SQL, shared by the DuckDB statements of several
+jobs (the test suite compares each job with its statement). Tables are addressed by
+their names."""
 
 from trailwatch.schema import MISSING_TOKENS
 
