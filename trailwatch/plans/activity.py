@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailwatch.operators import cleaning, features
 from trailwatch.plans.sql_fragments import (
-    CLEAN_ACTIVITY, ENGINEERED_ACTIVITY, NORMALIZED_ACTIVITY, TRUSTED_CITY_LIST, _TOKENS)
+    CLEAN_ACTIVITY, ENGINEERED_ACTIVITY, NORMALIZED_ACTIVITY, TRUSTED_CITY_LIST, _TOKENS, _parse)
 from trailwatch.tables import load
 
 
@@ -32,6 +32,13 @@ def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parse_event_times(_activity(spark, tables_dir))
 
 
+PARSE_EVENT_TIMES_SQL = f"""
+SELECT user_id, {_parse('"timestamp"')} AS "timestamp", action, resource, ip_address, location,
+       data_volume_mb, status, collected_at
+FROM activity_log WHERE {_parse('"timestamp"')} IS NOT NULL
+"""
+
+
 def fill_ingest_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows with the ingest-time defaults applied."""
     return cleaning.fill_ingest_defaults(_activity(spark, tables_dir))

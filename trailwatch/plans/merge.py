@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.operators import cleaning
+from trailwatch.plans.sql_fragments import CLEAN_ACTIVITY
 from trailwatch.session import fresh_folder, read_parquet_if_exists
 from trailwatch.tables import load
 
@@ -61,3 +62,8 @@ def merge_batches(raw: DataFrame, store_dir: str, dates_per_job: int = 16, max_j
 def merge_cleaned_events(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     store_dir = store_dir or fresh_folder(spark, "event_store")
     return merge_batches(load(spark, tables_dir, "activity_log"), store_dir)
+
+
+MERGE_CLEANED_EVENTS_SQL = f"""
+SELECT *, CAST(collected_at AS DATE) AS batch_date FROM ({CLEAN_ACTIVITY})
+"""

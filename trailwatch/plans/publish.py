@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.operators import analytics
 from trailwatch.plans.logs import log_rows
+from trailwatch.plans.scored import LABEL, SEVERITY
 from trailwatch.schema import SCORED_SCHEMA
 from trailwatch.session import fresh_folder
 from trailwatch.sources.stage_files import read_stage_csv, write_stage_csv
@@ -26,6 +27,9 @@ def round_trip_scored_stage(spark: SparkSession, tables_dir: str, folder: str |
     return read_stage_csv(spark, folder, SCORED_SCHEMA)
 
 
+ROUND_TRIP_SCORED_STAGE_SQL = "SELECT * FROM scored_events"
+
+
 def standard_summaries(table: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """The six summaries run after each publication."""
     return {
@@ -60,6 +64,9 @@ def publish_scored_table(spark: SparkSession, tables_dir: str, location: str | N
     return publish_table(load(spark, tables_dir, "scored_events"), location)
 
 
+PUBLISH_SCORED_TABLE_SQL = f"SELECT *, {LABEL} AS anomaly_label, {SEVERITY} AS severity FROM scored_events"
+
+
 def publish_by_date(scored: DataFrame, folder: str, dates: list | None = None) -> DataFrame:
     """Write labelled rows partitioned by event_date (null dates in their own
     partition). With ``dates`` only those dates are rewritten; dynamic partition
@@ -84,3 +91,10 @@ def publish_scored_by_date(spark: SparkSession, tables_dir: str, folder: str | N
                            dates: list | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "scored_by_date")
     return publish_by_date(load(spark, tables_dir, "scored_events"), folder, dates)
+
+
+PUBLISH_SCORED_BY_DATE_SQL = f"""
+SELECT row_id, user_id, CAST("timestamp" AS DATE) AS event_date, anomaly_score, {LABEL} AS anomaly_label,
+       {SEVERITY} AS severity
+FROM scored_events
+"""

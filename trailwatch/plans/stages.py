@@ -13,6 +13,7 @@ from trailwatch.operators import analytics, cleaning, detection, features
 from trailwatch.operators.lineage import materialize
 from trailwatch.plans.logs import log_rows
 from trailwatch.plans.models import latest_forest
+from trailwatch.plans.sql_fragments import ENGINEERED_ACTIVITY
 from trailwatch.session import fresh_folder
 from trailwatch.tables import load
 
@@ -46,6 +47,9 @@ def clean_and_engineer_activity(spark: SparkSession, tables_dir: str, stage_dir:
     return clean_and_engineer(load(spark, tables_dir, "activity_log"), stage_dir)
 
 
+CLEAN_AND_ENGINEER_ACTIVITY_SQL = ENGINEERED_ACTIVITY
+
+
 def detect_and_store(engineered: DataFrame, stage_dir: str, watchlist: DataFrame | None = None,
                      key_cols: list[str] | None = None) -> DataFrame:
     """Fit, score, label and grade; write the scored stage, the forest and the reports."""
