@@ -164,6 +164,20 @@ _PROFILE_STATE = T.StructType([
     T.StructField("volume", T.StringType()),
     T.StructField("failures", T.LongType()),
 ])
+SCORED_STREAM_SCHEMA = T.StructType(_PROFILE_OUT.fields[:9] + [
+    T.StructField("hour_of_day", T.IntegerType()),
+    T.StructField("day_of_week", T.IntegerType()),
+    T.StructField("is_night_login", T.IntegerType()),
+    T.StructField("is_foreign_location", T.IntegerType()),
+    T.StructField("is_failed", T.IntegerType()),
+    T.StructField("actions_per_user", T.LongType()),
+    T.StructField("avg_data_volume_per_user", T.DoubleType()),
+    T.StructField("failed_attempts_per_user", T.LongType()),
+    T.StructField("model_id", T.LongType()),
+    T.StructField("anomaly_score", T.DoubleType()),
+    T.StructField("anomaly_label", T.StringType()),
+    T.StructField("severity", T.StringType()),
+])
 _SCALE = 10 ** 9  # volumes are summed exactly in units of 1e-9 MB
 
 
@@ -227,7 +241,7 @@ def alert_stream(spark: SparkSession, scored_dir: str, out: str, checkpoint: str
                  max_files: int | None = None, available_now: bool = True):
     """One alert per anomalous scored event, with reasons and the recommended action,
     appended to an alert table (exactly once through the file sink)."""
-    scored = spark.readStream.schema(spark.read.parquet(scored_dir).schema)
+    scored = spark.readStream.schema(SCORED_STREAM_SCHEMA)
     if max_files:
         scored = scored.option("maxFilesPerTrigger", max_files)
     anomalies = scored.parquet(scored_dir).filter(F.col("anomaly_label") == "Anomaly")
