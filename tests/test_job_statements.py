@@ -28,3 +28,15 @@ def test_job_matches_duckdb_statement(spark, job, sql):
 def test_parse_event_times_matches_duckdb(spark, scale):
     d = data_dir(scale)
     assert_same_rows(activity.parse_event_times(spark, d), d, activity.PARSE_EVENT_TIMES_SQL)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    d = data_dir("sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert_same_rows(streams.stream_hourly_user_activity(spark, d), d, streams.STREAM_HOURLY_USER_ACTIVITY_SQL)
+        assert_same_rows(publish.round_trip_scored_stage(spark, d), d, publish.ROUND_TRIP_SCORED_STAGE_SQL)
+        assert_same_rows(activity.parse_event_times(spark, d), d, activity.PARSE_EVENT_TIMES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
