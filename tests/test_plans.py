@@ -42,6 +42,10 @@ def test_top_k_uses_take_ordered(spark):
 
 def test_incident_numbering_avoids_single_partition(spark):
     df = alerts.rank_incidents(spark.read.parquet(f"{data_dir('sf0.001')}/scored_events.parquet"))
-    plan = plan_text(df, "extended")
-    assert "RepartitionByExpression" in plan or "LogicalRDD" in plan
-    assert df.rdd.getNumPartitions() >= 1
+    df.collect()
+    plan = plan_text(df)
+    windows = [line for line in plan.split("\n") if line.strip().startswith("Window (")]
+    # The only window runs over one count per range partition; events get their
+    # offset through a broadcast join instead of a window over all rows.
+    assert len(windows) <= 1
+    assert "BroadcastHashJoin" in plan and "_pid" in plan

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trailwatch.session import ensure_checkpoint_dir
+from trailwatch.session import fresh_folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage, so later
-    passes read stored rows instead of recomputing (and survive executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared root and read it
+    back. Later passes read stored rows instead of recomputing them, lineage is cut (a
+    lost executor costs a re-read, not a recomputation), and a pass that needs only a
+    few columns reads only those columns."""
+    path = fresh_folder(df.sparkSession, f"stored/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
