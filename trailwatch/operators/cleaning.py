@@ -83,7 +83,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def clean_with_audit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned rows and the cleaning audit from one shared grouping of the normalised
-    rows; the grouping is written once to the shared checkpoint folder so both results
+    rows; the grouping is written once to the shared folder so both results
     (and everything built on the cleaned rows) read it instead of re-shuffling."""
     norm = normalized_rows(raw)
     groups = materialize(norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("_n")))

@@ -90,7 +90,7 @@ def engineer(clean: DataFrame, trusted: list[str] = TRUSTED_CITIES, max_users: i
 
 def engineer_raw(raw: DataFrame, trusted: list[str] = TRUSTED_CITIES) -> DataFrame:
     """Clean ``raw`` and engineer it. The cleaned rows are stored once in the shared
-    checkpoint folder, so the events and their per-user aggregate read them instead of
+    folder, so the events and their per-user aggregate read them instead of
     each re-reading, re-normalizing and re-shuffling the raw log; the per-user table is
     bounded first so it can be broadcast."""
     from trailwatch.operators.cleaning import clean_activity

@@ -18,7 +18,7 @@ def attach_per_key(fact: DataFrame, per_key: DataFrame, keys: list[str], how: st
                    salt_ways: int = SALT_WAYS, materialize: bool = True) -> DataFrame:
     """Join a table with one row per key (per user, per file, ...) onto a large table.
 
-    The per-key side is checkpointed to the shared folder (unless ``materialize`` is
+    The per-key side is stored in the shared folder (unless ``materialize`` is
     off, for a side that is a plain scan of a small table) and counted. When it is
     small enough it is broadcast, so the large side is not shuffled at all.
     Otherwise both sides are salted: each large-side row gets one of ``salt_ways``

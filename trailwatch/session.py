@@ -48,13 +48,6 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/trailwatch/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared root if nothing has yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
 def read_parquet_if_exists(spark: SparkSession, path: str):
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
