@@ -30,6 +30,7 @@ from trailwatch.functions.time import wall_clock_instant
 from trailwatch.operators import cleaning, features
 from trailwatch.operators.forest import Forest, add_raw_scores
 from trailwatch.schema import TRUSTED_CITIES
+from trailwatch.session import ship_package
 from trailwatch.streaming.upsert import current_rows, upsert_writer
 
 ACTIVITY_SCHEMA = T.StructType([
@@ -222,6 +223,7 @@ def score_stream(spark: SparkSession, silver: str, out: str, checkpoint: str, fo
     Running figures follow collection order, so each micro-batch takes whole committed
     batches of the cleaned stream (no file limit: a limit could split a cleaned batch
     and let earlier-collected rows arrive after later ones)."""
+    ship_package(spark)
     events = cleaned_events(spark, silver)
     profiled = events.groupBy("user_id").applyInPandasWithState(
         _running_profile, _PROFILE_OUT, _PROFILE_STATE, "append", GroupStateTimeout.NoTimeout)
