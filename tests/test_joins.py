@@ -49,3 +49,10 @@ def test_spread_only_when_few_partitions(spark):
     assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(wide) is wide
+
+
+def test_package_shipping_is_idempotent(spark):
+    from trailwatch.session import ship_package
+    ship_package(spark)
+    ship_package(spark)
+    assert spark.range(3).count() == 3
