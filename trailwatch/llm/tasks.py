@@ -30,6 +30,13 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """All of ``df``, or about ``rows`` of its rows, drawn by a hash of ``columns``. ``df`` is
+    counted first, so it should be stored or cheap."""
+    total = df.count()
+    return df if total <= rows else df.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+
+
 def _add_up(batches: Batches) -> Batches:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:

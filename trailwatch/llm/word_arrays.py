@@ -20,6 +20,8 @@ _WINDOW_BASE = 0xC2B2AE3D27D4EB4F
 
 #: Bytes between words: space and \t \n \v \f \r.
 WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Every ASCII character but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
