@@ -63,10 +63,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and stream checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir`` (or one set with
-    ``SparkContext.setCheckpointDir``); jobs never fall back to a machine-local
-    temporary folder, so they survive the loss of any executor."""
+    ``SparkContext.setCheckpointDir``). Only a session that runs in a single process may do
+    without: it gets a temporary folder. On a cluster a missing setting is an error."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and (sc.master == "local" or sc.master.startswith("local[")):
+        root = tempfile.mkdtemp(prefix="trailwatch-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call setCheckpointDir) "

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailwatch.session import ship_package
+
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``. Jobs start here, so the
+    package is made importable in Python workers as well."""
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
