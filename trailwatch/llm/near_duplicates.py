@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.llm.components import connected_components
@@ -31,8 +31,6 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SIGNATURES = 36
 SKETCH_BITS = 512
-# Unlinked sets that may share a signature before a second one has to agree as well.
-_CROWD = 40
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -103,36 +101,33 @@ def _compare(size: int, percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) that are similar enough, stored."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
-    distance = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_BITS // 64))
-    close = (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-             .where(distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
-    close = materialize(close, "candidate_pairs")
-    needed = materialize(texts.join(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "candidate_texts")
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches allow two sets (columns n and sketch of ``a`` and ``b``) to
+    overlap enough."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    distance = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (distance * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the candidate ``pairs`` (a, b) whose texts are similar enough, stored."""
+    pairs = materialize(pairs.distinct(), "candidate_pairs")
+    needed = materialize(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "candidate_texts")
     needed = needed.dropDuplicates(["id"])
-    both = (close.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
     return materialize(over_batches(both.select("a", "b", "text_a", "text_b"), _compare(size, percent), "a long, b long"), "links")
 
 
-def _across_components(keys: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a signature but no component yet. Where many unlinked sets share
-    one (a passage that many documents quote), a second signature must agree as well."""
+def _across_components(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs that share a signature but no component yet. The join itself compares
+    their sketches, so pairs that can't be similar are never emitted."""
     placed = keys.join(components, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-
-    def pairs(rows):
-        left, right = rows.alias("l"), rows.alias("r")
-        return left.join(right, "key").where("l.component < r.component").select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-
-    mixed_keys = placed.groupBy("key").agg(F.approx_count_distinct("component").alias("crowd"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(materialize(mixed_keys.select("key", "crowd"), "mixed_keys"), "key"), "open_sets")
-    few, crowded = placed.where(F.col("crowd") <= _CROWD), placed.where(F.col("crowd") > _CROWD)
-    second = (crowded.join(keys.select("id", F.col("key").alias("other")), "id").where("key < other")
-              .select(F.xxhash64("key", "other").alias("key"), "id", "component"))
-    return pairs(few).union(pairs(second))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    placed = placed.join(materialize(apart, "open_keys"), "key").join(sets.select("id", "n", "sketch"), "id")
+    placed = materialize(placed, "open_sets")
+    return (placed.alias("l").join(placed.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")) & _may_be_similar("l", "r", percent))
+            .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -154,11 +149,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     # Compare each set with the first of those that share a signature.
     shared = materialize(keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("key", "b"), "shared_keys")
-    keys = materialize(keys.join(shared.select("key", "b"), "key"), "keys")
-    links = _linked(keys.where("id <> b").select(F.col("id").alias("a"), "b"), sets, texts, shingle_words, percent)
+    keys = materialize(keys.join(shared, "key"), "keys")
+    sketched = sets.select("id", "n", "sketch")
+    stars = keys.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    stars = (stars.join(sketched.alias("l"), F.col("a") == F.col("l.id")).join(sketched.alias("r"), F.col("b") == F.col("r.id"))
+             .where(_may_be_similar("l", "r", percent)).select("a", "b"))
+    links = _linked(stars, texts, shingle_words, percent)
     components = connected_components(links)
     # Then compare what shares a signature and is still apart.
-    more = _linked(_across_components(keys.select("key", "id"), components), sets, texts, shingle_words, percent)
+    more = _linked(_across_components(keys.select("key", "id"), sketched, components, percent), texts, shingle_words, percent)
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
