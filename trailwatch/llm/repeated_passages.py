@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwatch.llm.tasks import Batches, over_batches, shuffle_partitions
+from trailwatch.llm.tasks import Batches, over_batches
 from trailwatch.llm.word_arrays import words_by_slice
 from trailwatch.tables import load
 
@@ -20,7 +20,7 @@ WINDOW_WORDS = 13
 # Windows gathered in a task before it looks for repeats among them and sends them on.
 _BATCH_WINDOWS = 2_000_000
 # Bytes of text whose windows one part of the hash range should hold at most.
-_PART_BYTES = 16 << 20
+_PART_BYTES, _LEAST_PARTS = 32 << 20, 16
 
 
 def _by_document(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
@@ -162,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     an id are treated as one document. Other columns are ignored."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(shuffle_partitions(docs), -(-total // _PART_BYTES))
+    parts = max(_LEAST_PARTS, total // _PART_BYTES)
     windows = over_batches(texts.where("id is not null and text is not null"), _hash_windows(window_words, parts),
                            "part int, settled boolean, docs binary, counts binary, hashes binary")
     marked = windows.groupBy("part").applyInArrow(_match_part, "id long, hashes binary")

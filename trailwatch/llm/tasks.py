@@ -26,10 +26,6 @@ def crc32_remainder(id_column: str, divisor: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(divisor))
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def bounded_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     """All of ``df``, or about ``rows`` of its rows, drawn by a hash of ``columns``. ``df`` is
     counted first, so it should be stored or cheap."""
