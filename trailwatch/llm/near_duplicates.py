@@ -11,7 +11,7 @@ the threshold agrees in over a third of all blocks, and misses all of the chosen
 probability below one in a million (far below for closer pairs). Small sets, which have fewer
 blocks, are dealt anew until they have as many signatures.
 
-Candidates pass a Hamming test on a 512-bit sketch (one bit flips per differing shingle, so
+Candidates pass a Hamming test on a 1024-bit sketch (one bit flips per differing shingle, so
 the distance never exceeds the true difference), then an exact comparison of the texts."""
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from trailwatch.tables import load
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SIGNATURES = 36
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -77,7 +77,7 @@ def _sketch(size: int, ratio: float):
                 for shingles in _shingle_sets(words, size):
                     n.append(len(shingles))
                     digest.append(shingles.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mixed(shingles)).tobytes())
-                    bits = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                    bits = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
                     sketch.append(np.packbits(bits.astype(bool)).view(np.int64))
                     signatures.append(_signatures(shingles, ratio).view(np.int64) if len(shingles) else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(

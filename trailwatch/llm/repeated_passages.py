@@ -18,7 +18,7 @@ from trailwatch.tables import load
 
 WINDOW_WORDS = 13
 # Windows gathered in a task before it looks for repeats among them and sends them on.
-_BATCH_WINDOWS = 2_000_000
+_BATCH_WINDOWS = 1_000_000
 # Bytes of text whose windows one part of the hash range should hold at most.
 _PART_BYTES, _LEAST_PARTS = 32 << 20, 16
 
