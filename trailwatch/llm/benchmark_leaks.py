@@ -58,14 +58,13 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, n
     follow each other as in the item. With ``near``, a window also occurs where all its words
     lie within ``near`` further words around its rarest one, in any order."""
     windows = with_rarest_word(item_windows(items, size), docs)
-    postings = materialize(index_terms(docs, windows, size - 1 + (near or 0)), "postings")
-    pairs = postings.join(windows, "term")
+    postings = index_terms(docs, windows, size - 1 + (near or 0))
     exact = (F.col("before") >= F.col("place")) & (F.slice("context", F.greatest(F.col("before") - F.col("place") + 1, F.lit(1)), F.size("window")) == F.col("window"))
     start = F.col("position") - F.col("place")
     if near is None:
-        return pairs.where(exact).select("id", "item", start.alias("start"), (start + F.size("window")).alias("end"))
+        return postings.join(windows, "term").where(exact).select("id", "item", start.alias("start"), (start + F.size("window")).alias("end"))
     start, end = F.when(exact, start).otherwise(F.col("position") - F.col("before")), F.when(exact, start + F.size("window")).otherwise(F.col("position") - F.col("before") + F.size("context"))
-    return pairs.where(exact | (F.size(F.array_except("window", "context")) == 0)).select("id", "item", start.alias("start"), end.alias("end"))
+    return postings.join(windows, "term").where(exact | (F.size(F.array_except("window", "context")) == 0)).select("id", "item", start.alias("start"), end.alias("end"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
