@@ -8,6 +8,8 @@ theirs. Common words are never looked up, however often they occur."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from trailwatch.operators.lineage import materialize
 from trailwatch.tables import load
 
 WINDOW_WORDS = 10
+# Windows and words that are sent to every task at once, some tens of MB at most. More windows
+# are searched for in several passes.
+_SENT_WINDOWS, _SENT_WORDS = 200_000, 1_000_000
 
 
 def _words(text: str) -> Column:
@@ -34,7 +39,8 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each window's rarest ``term`` in the documents and its ``place`` in the window.
     Windows with a word that no document has are left out."""
     vocabulary = materialize(windows.select(F.explode("window").alias("term")).distinct(), "item_words")
-    found = docs.select(F.explode(_words("text")).alias("term")).join(vocabulary, "term").groupBy("term").count()
+    sent = F.broadcast(vocabulary) if vocabulary.count() <= _SENT_WORDS else vocabulary
+    found = docs.select(F.explode(_words("text")).alias("term")).join(sent, "term").groupBy("term").count()
     terms = windows.select("item", "window", F.posexplode("window").alias("place", "term")).join(materialize(found, "term_counts"), "term", "left")
     rarest = terms.groupBy("item", "window").agg(F.min_by(F.struct("term", "place"), F.struct(F.coalesce("count", F.lit(0)), "term", "place")).alias("rarest"),
                                                  F.min(F.coalesce("count", F.lit(0))).alias("least"))
@@ -43,9 +49,10 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def index_terms(docs: DataFrame, terms: DataFrame, around: int) -> DataFrame:
     """Postings of ``terms`` in all documents: (term, id, position, before, context), where
-    ``context`` holds up to ``around`` words on each side, ``before`` of them earlier."""
+    ``context`` holds up to ``around`` words on each side, ``before`` of them earlier. The
+    terms are sent to every task, so that no text moves: the caller bounds their number."""
     words = docs.select("id", _words("text").alias("_words"))
-    postings = words.select("id", "_words", F.posexplode("_words").alias("position", "term")).join(terms.select("term").distinct(), "term")
+    postings = words.select("id", "_words", F.posexplode("_words").alias("position", "term")).join(F.broadcast(terms.select("term").distinct()), "term")
     before = F.least(F.col("position"), F.lit(around))
     return postings.select("term", "id", "position", before.alias("before"),
                            F.slice("_words", F.col("position") - before + 1, before + 1 + around).alias("context"))
@@ -58,13 +65,21 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, n
     follow each other as in the item. With ``near``, a window also occurs where all its words
     lie within ``near`` further words around its rarest one, in any order."""
     windows = with_rarest_word(item_windows(items, size), docs)
-    postings = index_terms(docs, windows, size - 1 + (near or 0))
+    passes = max(1, -(-windows.count() // _SENT_WINDOWS))
+    found = [_occurrences(docs, windows.where(F.pmod(F.xxhash64("term", "window"), F.lit(passes)) == k), size, near) for k in range(passes)]
+    return reduce(DataFrame.union, found)
+
+
+def _occurrences(docs: DataFrame, windows: DataFrame, size: int, near: int | None) -> DataFrame:
+    pairs = index_terms(docs, windows, size - 1 + (near or 0)).join(F.broadcast(windows), "term")
     exact = (F.col("before") >= F.col("place")) & (F.slice("context", F.greatest(F.col("before") - F.col("place") + 1, F.lit(1)), F.size("window")) == F.col("window"))
     start = F.col("position") - F.col("place")
     if near is None:
-        return postings.join(windows, "term").where(exact).select("id", "item", start.alias("start"), (start + F.size("window")).alias("end"))
-    start, end = F.when(exact, start).otherwise(F.col("position") - F.col("before")), F.when(exact, start + F.size("window")).otherwise(F.col("position") - F.col("before") + F.size("context"))
-    return postings.join(windows, "term").where(exact | (F.size(F.array_except("window", "context")) == 0)).select("id", "item", start.alias("start"), end.alias("end"))
+        return pairs.where(exact).select("id", "item", start.alias("start"), (start + F.size("window")).alias("end"))
+    first = F.col("position") - F.col("before")
+    return pairs.where(exact | (F.size(F.array_except("window", "context")) == 0)).select(
+        "id", "item", F.when(exact, start).otherwise(first).alias("start"),
+        F.when(exact, start + F.size("window")).otherwise(first + F.size("context")).alias("end"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
