@@ -215,6 +215,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, fit_span_model(docs))
     strict = F.filter("personal_data", lambda s: s["strict"])
+    of_kind = lambda kind: F.filter(strict, lambda s: s["kind"] == kind)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *[F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+    return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS],
                         F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"), joined(F.col("personal_data")).alias("spans"))
