@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.duckdb_compare import plan_text
 from trailwatch.operators import features
-from trailwatch.operators.joins import attach_per_key, global_row_number, spread
+from trailwatch.operators.joins import attach_per_key, global_row_number
 
 
 def _events(spark):
@@ -44,13 +44,6 @@ def test_global_row_number_with_heavy_ties(spark):
     assert out.sort_values("n").k.tolist() == expected
 
 
-def test_spread_only_when_few_partitions(spark):
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-
-
 def test_package_shipping_is_idempotent(spark):
     from trailwatch.session import ship_package
     ship_package(spark)

@@ -1,3 +1,4 @@
+import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def test_clean_stream_equals_batch_cleaning_in_small_batches(spark):
     d = data_dir("sf0.001")
     work = fresh_folder(spark, "stream_clean_test")
     silver = _silver(spark, d, work, max_files=1)
-    got = spark.read.parquet(silver)
+    got = spark.read.parquet(silver).drop("collected_on")
     want = _clean(spark, d)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -127,3 +128,19 @@ def test_rows_sharing_a_collection_time_see_each_other(spark):
     got = sorted((r.collected_at, r.actions_per_user, r.avg_data_volume_per_user, r.failed_attempts_per_user)
                  for r in spark.read.parquet(f"{work}/scored").collect())
     assert got == [(t0, 3, 2.0, 3)] * 3 + [(t1, 4, 4.0, 3)]
+
+
+def test_late_files_and_future_events_lose_nothing(spark):
+    """Made-up events: the second file was collected three hours before the first one, and
+    one event is dated years ahead."""
+    work = fresh_folder(spark, "late_files")
+    row = lambda user, at, collected: (user, at, "GetObject", "r", "1.1.1.1", "berlin", 1.0, "failed", dt.datetime.fromisoformat(collected))
+    files = [[row("a", "2031-01-01 00:00:00", "2024-03-01 12:00:00"), row("a", "2024-03-01 11:00:00", "2024-03-01 12:00:00")],
+             [row("b", "2024-03-01 08:00:00", "2024-03-01 09:00:00"), row("b", "2024-03-01 08:00:00", "2024-03-01 09:00:00")],
+             [row("a", "2024-03-01 11:00:00", "2024-03-01 12:00:00"), row("c", "2024-02-01 08:00:00", "2024-03-01 13:00:00")]]
+    for rows in files:
+        spark.createDataFrame(rows, activity.ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        activity.clean_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/ck/clean")
+        hourly = activity.hourly_user_activity(spark, f"{work}/silver", f"{work}/hourly", f"{work}/ck/hourly")
+    assert dict(hourly.dtypes)["window_start"] == "timestamp_ntz"
+    assert sorted((r.user_id, r.window_start.year, r.events) for r in hourly.collect()) == [("a", 2024, 1), ("a", 2031, 1), ("b", 2024, 1), ("c", 2024, 1)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch.functions.grading import anomaly_label, is_anomaly, risk_tier, severity, severity_order
@@ -116,8 +116,9 @@ def daily_anomalies(scored: DataFrame, as_of: dt.date | str | None = None, days:
             .agg(F.count(F.lit(1)).cast("bigint").alias("anomaly_count")))
 
 
-def detection_summary(scored: DataFrame) -> DataFrame:
-    """Total rows, anomalies, their percentage and counts per severity, in one pass."""
+def detection_summary(scored: DataFrame, *more: Column) -> DataFrame:
+    """Total rows, anomalies, their percentage, counts per severity and any ``more``
+    aggregates, in one pass."""
     sev = severity(F.col("anomaly_score"))
     agg = scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
@@ -125,10 +126,11 @@ def detection_summary(scored: DataFrame) -> DataFrame:
         F.count_if(sev == "High").cast("bigint").alias("high"),
         F.count_if(sev == "Medium").cast("bigint").alias("medium"),
         F.count_if(sev == "Low").cast("bigint").alias("low"),
+        *more,
     )
     pct = F.when(F.col("total_rows") > 0, F.lit(100.0) * F.col("anomalies") / F.col("total_rows"))
     return agg.select("total_rows", "anomalies", pct.cast("double").alias("anomaly_pct"),
-                      "high", "medium", "low")
+                      "high", "medium", "low", *agg.columns[5:])
 
 
 def _arg_most(counts: DataFrame, key: str) -> DataFrame:
@@ -138,16 +140,15 @@ def _arg_most(counts: DataFrame, key: str) -> DataFrame:
 
 def executive_summary(scored: DataFrame) -> DataFrame:
     """detection_summary plus the most anomalous user and hour and the foreign anomalies."""
-    summary = detection_summary(scored)
-    foreign = scored.agg(F.count_if(_anom() & (F.col("is_foreign_location") == 1))
-                         .cast("bigint").alias("foreign_anomalies"))
+    foreign = F.count_if(_anom() & (F.col("is_foreign_location") == 1)).cast("bigint").alias("foreign_anomalies")
+    summary = detection_summary(scored, foreign)
     top_user = _arg_most(_anomaly_counts(scored, "user_id"), "user_id")
     peak_hour = _arg_most(_anomaly_counts(scored, "hour_of_day"), "hour_of_day")
     return summary.select(
-        "*",
+        *[c for c in summary.columns if c != "foreign_anomalies"],
         top_user.scalar().alias("top_user"),
         peak_hour.scalar().cast("int").alias("peak_hour"),
-        foreign.scalar().alias("foreign_anomalies"),
+        "foreign_anomalies",
     )
 
 

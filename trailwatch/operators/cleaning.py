@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trailwatch.functions.text import fill_unknown, fill_volume, is_missing, null_if_missing, strip_unicode
 from trailwatch.functions.time import parse_wall_clock
-from trailwatch.operators.joins import spread
 from trailwatch.operators.lineage import materialize
 from trailwatch.schema import TEXT_COLUMNS
 
@@ -54,8 +53,6 @@ def normalize_text(df: DataFrame) -> DataFrame:
 
 def normalized_rows(raw: DataFrame) -> DataFrame:
     """Cleaning steps before de-duplication, keeping rows whose time fails (null time)."""
-    if not raw.isStreaming:
-        raw = spread(raw)
     return normalize_text(parse_event_times(mark_missing(raw), keep_failures=True))
 
 

@@ -64,14 +64,3 @@ def top_k_ranked(counts: DataFrame, order: list, k: int, name: str = "rank") ->
     rows ever meet in one task (Spark's take-ordered operator merges per-partition tops)."""
     top = counts.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots (one
-    small file, a few row groups) over all slots, so per-row work runs in parallel. A
-    large input already has many more splits than slots and is returned unchanged, so
-    this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

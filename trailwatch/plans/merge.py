@@ -8,6 +8,7 @@ appends nothing; a log of applied dates lets a restart resume after the last one
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,10 @@ def merge_batches(raw: DataFrame, store_dir: str, dates_per_job: int = 16, max_j
             log.info("stopping with %d days left; rerun to resume", len(todo) - i)
             break
         group = todo[i:i + dates_per_job]
-        batch = cleaning.clean_activity(with_day.filter(F.col("batch_date").isin(group)).drop("batch_date"))
+        # The range reaches the scan, so each job reads only its days.
+        first, after = (F.lit(str(d)).cast(raw.schema["collected_at"].dataType) for d in (group[0], group[-1] + dt.timedelta(days=1)))
+        days_rows = raw.filter((F.col("collected_at") >= first) & (F.col("collected_at") < after))
+        batch = cleaning.clean_activity(days_rows.filter(F.to_date("collected_at").isin(group)))
         batch = batch.withColumn("batch_date", F.to_date("collected_at"))
         stored = read_parquet_if_exists(spark, f"{store_dir}/events")
         if stored is not None:

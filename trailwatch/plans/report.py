@@ -19,7 +19,7 @@ from trailwatch.tables import load
 BANNER_RULE = "=" * 50
 SECTION_RULE = "-" * 50
 DEFAULT_TITLE = "CLOUD ACTIVITY ANOMALY REPORT"
-DEFAULT_SUBTITLE = "Automated Threat Detection Report"
+DEFAULT_SUBTITLE = "Scored by isolation forest, most anomalous events first"
 DEFAULT_FOOTER = "Generated by trailwatch"
 
 
@@ -36,16 +36,11 @@ def report_lines(scored: DataFrame, generated_at: str | None = None, title: str
     s = analytics.executive_summary(scored)
     pct = F.coalesce(F.format_string("%.1f", F.col("anomaly_pct")), F.lit("N/A"))
     summary_texts = [
-        F.lit("--- EXECUTIVE SUMMARY ---"),
-        F.concat(F.lit("Total Logs Analyzed: "), F.col("total_rows").cast("string")),
-        F.concat(F.lit("Total Anomalies Detected: "), F.col("anomalies").cast("string"),
-                 F.lit(" ("), pct, F.lit(" percent)")),
-        F.concat(F.lit("High Severity: "), F.col("high").cast("string")),
-        F.concat(F.lit("Medium Severity: "), F.col("medium").cast("string")),
-        F.concat(F.lit("Low Severity: "), F.col("low").cast("string")),
-        F.concat(F.lit("Most At-Risk User: "), F.coalesce(F.col("top_user"), F.lit("N/A"))),
-        F.concat(F.lit("Peak Suspicious Hour: "), F.coalesce(F.col("peak_hour").cast("string"), F.lit("N/A"))),
-        F.concat(F.lit("Foreign Location Incidents: "), F.col("foreign_anomalies").cast("string")),
+        F.format_string("%d of %d events are anomalous (%s%%).", "anomalies", "total_rows", pct),
+        F.format_string("By severity: %d high, %d medium, %d low.", "high", "medium", "low"),
+        F.format_string("%d came from places outside the trusted list.", "foreign_anomalies"),
+        F.concat(F.lit("Look first at user "), F.coalesce(F.col("top_user"), F.lit("(none)")),
+                 F.lit(" and at the hour "), F.coalesce(F.format_string("%02d:00", "peak_hour"), F.lit("(none)")), F.lit(".")),
         F.lit(SECTION_RULE),
         F.lit(""),
     ]
@@ -53,7 +48,7 @@ def report_lines(scored: DataFrame, generated_at: str | None = None, title: str
         F.lit(1).alias("section"), (F.col("p") + 1).cast("bigint").alias("position"), "text")
     incidents = alerts.format_incidents(scored).select(
         F.lit(2).alias("section"), F.col("incident_number").alias("position"), F.col("block").alias("text"))
-    tail = _lines(spark, 3, ["", BANNER_RULE, "END OF REPORT", footer, BANNER_RULE])
+    tail = _lines(spark, 3, ["", BANNER_RULE, footer, BANNER_RULE])
     return banner.unionByName(summary).unionByName(incidents).unionByName(tail)
 
 

@@ -4,14 +4,14 @@ Layout: a cleaning query turns raw files arriving in a landing folder into a str
 cleaned, de-duplicated events (file sink, exactly once). The monitors and the scorer
 each read that cleaned stream with their own single stateful operator and checkpoint:
 
-- hourly activity per user and failed-login bursts: event-time windows with a seven
-  day allowance for late rows, kept current in an upsert table;
+- hourly activity per user and failed-login bursts: event-time windows that take rows
+  however late they come, kept current in an upsert table;
 - new foreign locations: earliest event time and count per (user, foreign location);
 - scoring: per-user running totals in ``applyInPandasWithState``, then the saved
   forest in a vectorized UDF; alerts read the scored stream.
 
-Re-deliveries are exact or normalised copies that share their collected_at, so the
-de-duplication state only needs a short watermark on collected_at."""
+Re-deliveries are exact or normalised copies that share their collected_at, so new rows
+are compared only with stored rows of the same collection days."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ from trailwatch.functions.time import wall_clock_instant
 from trailwatch.operators import cleaning, features
 from trailwatch.operators.forest import Forest, add_raw_scores
 from trailwatch.schema import TRUSTED_CITIES
-from trailwatch.session import ship_package
+from trailwatch.session import read_parquet_if_exists, ship_package
 from trailwatch.streaming.upsert import current_rows, upsert_writer
 
 ACTIVITY_SCHEMA = T.StructType([
@@ -57,9 +57,6 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("collected_at", T.TimestampNTZType()),
 ])
 
-LATENESS = "7 days"
-
-
 def _run(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -79,26 +76,38 @@ def _files(spark: SparkSession, schema: T.StructType, folder: str, max_files: in
 # ---------------------------------------------------------------- cleaned event stream
 
 def clean_stream(spark: SparkSession, landing: str, silver: str, checkpoint: str,
-                 max_files: int | None = None, dedup_delay: str = "1 hour", available_now: bool = True):
-    """Raw activity files -> cleaned, de-duplicated events appended to ``silver``."""
+                 max_files: int | None = None, available_now: bool = True):
+    """Raw activity files -> cleaned, de-duplicated events appended to ``silver``.
+
+    Copies of an event share their collected_at, so each batch is compared with the stored
+    rows of its own collection days, however late its files land. A batch that runs again
+    finds its rows stored and adds none."""
     raw = _files(spark, ACTIVITY_SCHEMA, landing, max_files)
-    norm = cleaning.normalized_rows(raw).filter(F.col("timestamp").isNotNull())
-    keyed = norm.withColumn("_collected", wall_clock_instant(F.col("collected_at")))
-    deduped = keyed.withWatermark("_collected", dedup_delay).dropDuplicates(norm.columns + ["_collected"]) \
-        .drop("_collected")
-    return _run(deduped.writeStream.format("parquet").option("path", silver).outputMode("append"),
-                checkpoint, available_now)
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        columns = [f.name for f in CLEAN_SCHEMA.fields]
+        rows = cleaning.clean_activity(batch).select(*columns, F.to_date("collected_at").alias("collected_on"))
+        first, last = batch.agg(F.to_date(F.min("collected_at")), F.to_date(F.max("collected_at"))).first()
+        stored = read_parquet_if_exists(batch.sparkSession, silver)
+        if stored is not None and first is not None:
+            stored = stored.filter(F.col("collected_on").between(first, last))
+            rows = rows.join(stored, columns + ["collected_on"], "left_anti")
+        rows.write.mode("append").partitionBy("collected_on").parquet(silver)
+
+    return _run(raw.writeStream.foreachBatch(store), checkpoint, available_now)
 
 
 def cleaned_events(spark: SparkSession, silver: str, max_files: int | None = None) -> DataFrame:
-    return _files(spark, CLEAN_SCHEMA, silver, max_files)
+    return _files(spark, CLEAN_SCHEMA, silver, max_files).select(*[f.name for f in CLEAN_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------- monitors
 
 def _event_time(events: DataFrame) -> DataFrame:
-    """Add the event-time instant used for windows, with the lateness allowance."""
-    return events.withColumn("_event", wall_clock_instant(F.col("timestamp"))).withWatermark("_event", LATENESS)
+    """Add the event-time instant used for windows. There is no watermark: it would follow the
+    latest event time, so one event with a date in the future would drop all that follow. The
+    state has a row per user and window."""
+    return events.withColumn("_event", wall_clock_instant(F.col("timestamp")))
 
 
 HOURLY_SCHEMA = ("user_id string, window_start timestamp_ntz, events bigint, failed_events bigint, "
@@ -111,7 +120,7 @@ def hourly_user_activity(spark: SparkSession, silver: str, out: str, checkpoint:
     decimal sum, so late rows give the same total as the whole-table answer)."""
     events = _event_time(cleaned_events(spark, silver, max_files))
     agg = events.groupBy("user_id", F.window("_event", "1 hour").alias("w")).agg(
-        F.min(F.date_trunc("hour", F.col("timestamp"))).alias("window_start"),
+        F.min(F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")).alias("window_start"),
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count_if(F.col("status") == "failed").cast("bigint").alias("failed_events"),
         F.sum(F.col("data_volume_mb").try_cast("decimal(38,9)")).alias("_volume"))
@@ -131,7 +140,7 @@ def failed_login_bursts(spark: SparkSession, silver: str, out: str, checkpoint:
     start = F.date_trunc("hour", F.col("timestamp")) + F.make_dt_interval(
         F.lit(0), F.lit(0), (F.floor(F.minute("timestamp") / 10) * 10).cast("int"), F.lit(0))
     agg = failed.groupBy("user_id", F.window("_event", "10 minutes").alias("w")).agg(
-        F.min(start).alias("window_start"), F.count(F.lit(1)).cast("bigint").alias("failed_events"))
+        F.min(start.cast("timestamp_ntz")).alias("window_start"), F.count(F.lit(1)).cast("bigint").alias("failed_events"))
     rows = agg.select("user_id", "window_start", "failed_events")
     _run(rows.writeStream.outputMode("update").foreachBatch(upsert_writer(out)), checkpoint, available_now)
     return current_rows(spark, out, ["user_id", "window_start"], BURST_SCHEMA) \
