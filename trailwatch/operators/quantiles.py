@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLLECT = 1_000_000
+MAX_COLLECT = 100_000
 _BUCKETS = 4096
 
 
@@ -75,9 +75,6 @@ def values_at_ranks(df: DataFrame, column: str, ranks: list[int], n: int | None
         n = vals.count()
     if n == 0:
         return {r: None for r in ranks}
-    if n <= max_collect:
-        ordered = _sorted_values(vals, None, None)
-        return {r: ordered[r] for r in ranks}
     return {r: _value_at_rank(vals, r, n, max_collect) for r in sorted(set(ranks))}
 
 

@@ -14,6 +14,7 @@ from trailwatch.operators.lineage import materialize
 from trailwatch.plans.logs import log_rows
 from trailwatch.plans.models import latest_forest
 from trailwatch.plans.sql_fragments import ENGINEERED_ACTIVITY
+from trailwatch.schema import TRUSTED_CITIES
 from trailwatch.session import fresh_folder
 from trailwatch.tables import load
 
@@ -28,12 +29,12 @@ def write_report(df: DataFrame, path: str, title: str) -> DataFrame:
     return stored
 
 
-def clean_and_engineer(raw: DataFrame, stage_dir: str) -> DataFrame:
+def clean_and_engineer(raw: DataFrame, stage_dir: str, trusted: list[str] = TRUSTED_CITIES) -> DataFrame:
     """Clean, de-duplicate and engineer ``raw``; write the cleaned stage to
     ``stage_dir/events`` with its audit and feature summary; return the stored stage."""
     spark = raw.sparkSession
     clean, audit = cleaning.clean_with_audit(raw)
-    engineered = features.engineer(clean, max_users=features.user_count_bound(raw))
+    engineered = features.engineer(clean, trusted, max_users=features.user_count_bound(raw))
     engineered.write.mode("overwrite").parquet(f"{stage_dir}/events")
     stage = spark.read.parquet(f"{stage_dir}/events")
     write_report(audit, f"{stage_dir}/audit", "cleaning audit")
@@ -67,10 +68,11 @@ def detect_and_store(engineered: DataFrame, stage_dir: str, watchlist: DataFrame
     return stage
 
 
-def detect_anomalies_activity(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:
+def detect_anomalies_activity(spark: SparkSession, tables_dir: str, stage_dir: str | None = None,
+                              trusted: list[str] = TRUSTED_CITIES) -> DataFrame:
     """The scored stage of the activity log: clean, engineer, fit, score and grade."""
     stage_dir = stage_dir or fresh_folder(spark, "detection")
-    engineered = clean_and_engineer(load(spark, tables_dir, "activity_log"), f"{stage_dir}/cleaned")
+    engineered = clean_and_engineer(load(spark, tables_dir, "activity_log"), f"{stage_dir}/cleaned", trusted)
     return detect_and_store(engineered, f"{stage_dir}/scored", load(spark, tables_dir, "watchlist"))
 
 

@@ -7,22 +7,17 @@ each read that cleaned stream with their own single stateful operator and checkp
 - hourly activity per user and failed-login bursts: event-time windows that take rows
   however late they come, kept current in an upsert table;
 - new foreign locations: earliest event time and count per (user, foreign location);
-- scoring: per-user running totals in ``applyInPandasWithState``, then the saved
-  forest in a vectorized UDF; alerts read the scored stream.
+- scoring: running totals per user, kept from batch to batch, then the saved forest in a
+  vectorized UDF; alerts read the scored stream.
 
 Re-deliveries are exact or normalised copies that share their collected_at, so new rows
 are compared only with stored rows of the same collection days."""
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trailwatch.functions import alerts as wording
 from trailwatch.functions.grading import anomaly_label, severity
@@ -164,17 +159,7 @@ def new_foreign_locations(spark: SparkSession, silver: str, out: str, checkpoint
 
 # ---------------------------------------------------------------- scoring
 
-_PROFILE_OUT = T.StructType(CLEAN_SCHEMA.fields + [
-    T.StructField("actions_per_user", T.LongType()),
-    T.StructField("avg_data_volume_per_user", T.DoubleType()),
-    T.StructField("failed_attempts_per_user", T.LongType()),
-])
-_PROFILE_STATE = T.StructType([
-    T.StructField("count", T.LongType()),
-    T.StructField("volume", T.StringType()),
-    T.StructField("failures", T.LongType()),
-])
-SCORED_STREAM_SCHEMA = T.StructType(_PROFILE_OUT.fields[:9] + [
+SCORED_STREAM_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [
     T.StructField("hour_of_day", T.IntegerType()),
     T.StructField("day_of_week", T.IntegerType()),
     T.StructField("is_night_login", T.IntegerType()),
@@ -188,64 +173,73 @@ SCORED_STREAM_SCHEMA = T.StructType(_PROFILE_OUT.fields[:9] + [
     T.StructField("anomaly_label", T.StringType()),
     T.StructField("severity", T.StringType()),
 ])
-_SCALE = 10 ** 9  # volumes are summed exactly in units of 1e-9 MB
-
-
-def _units(volumes: pd.Series) -> list[int]:
-    """Each volume as an exact integer number of 1e-9 MB (half-up on its shortest decimal
-    form, the same rounding the batch path's decimal sum uses); missing or NaN is 0."""
-    out = []
-    for v in volumes.tolist():
-        if v is None or v != v:
-            out.append(0)
-        else:
-            out.append(int((Decimal(repr(float(v))) * _SCALE).quantize(Decimal(1), rounding=ROUND_HALF_UP)))
-    return out
-
-
-def _running_profile(key, batches, state):
-    """Per-user running totals in collected_at order; rows sharing a collected_at all
-    see each other (the count includes every row collected at or before them)."""
-    count, units, failures = (state.get[0], int(state.get[1]), state.get[2]) if state.exists else (0, 0, 0)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if len(pdf):
-        pdf = pdf.sort_values("collected_at", kind="mergesort").reset_index(drop=True)
-        ts = pdf["collected_at"].to_numpy()
-        group_end = np.searchsorted(ts, ts, side="right") - 1
-        cum_units = np.cumsum(np.array(_units(pdf["data_volume_mb"]), dtype=object))
-        cum_fail = np.cumsum((pdf["status"] == "failed").to_numpy(dtype="int64"))
-        n = count + group_end + 1
-        totals = units + cum_units[group_end]
-        pdf["actions_per_user"] = n.astype("int64")
-        pdf["avg_data_volume_per_user"] = [float(t) / _SCALE / c if t < 2 ** 53 else
-                                           float(Decimal(t).scaleb(-9)) / c for t, c in zip(totals, n)]
-        pdf["failed_attempts_per_user"] = (failures + cum_fail[group_end]).astype("int64")
-        state.update((int(count + len(pdf)), str(int(units + cum_units[-1])), int(failures + cum_fail[-1])))
-        yield pdf[[f.name for f in _PROFILE_OUT.fields]]
+# Narrower than a decimal sum, so that adding two of them keeps all nine places.
+_TOTAL = "decimal(36,9)"
+
+
+def _sums(per=None) -> dict:
+    """Events, exact volume and failures, as aggregates or over the window ``per``."""
+    found = {"count": F.count(F.lit(1)), "volume": F.sum(F.col("data_volume_mb").try_cast("decimal(38,9)")),
+             "failures": F.count_if(F.col("status") == "failed")}
+    return {f"_{k}": F.coalesce(v.over(per) if per is not None else v, F.lit(0)).cast(_TOTAL if k == "volume" else "bigint") for k, v in found.items()}
+
+
+def running_figures(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per-user figures as of each event's collection, on top of ``totals`` (columns user_id,
+    _count, _volume and _failures). Rows collected at the same instant see each other.
+
+    Running sums are taken within each minute of a user; what came before that minute is added
+    from the sums of minutes. So no task needs all events of a user."""
+    rows = events.withColumn("_minute", F.coalesce(F.date_trunc("minute", "collected_at"), F.lit("1970-01-01").cast("timestamp")))
+    minutes = rows.groupBy("user_id", "_minute").agg(*[v.alias(k) for k, v in _sums().items()])
+    earlier = Window.partitionBy("user_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    kinds = {"_count": "bigint", "_volume": _TOTAL, "_failures": "bigint"}
+    before = minutes.select("user_id", "_minute", *[F.coalesce(F.sum(k).over(earlier), F.lit(0)).cast(t).alias(f"{k}_today") for k, t in kinds.items()])
+    before = before.join(totals, "user_id", "left").select(
+        "user_id", "_minute", *[(F.col(f"{k}_today") + F.coalesce(F.col(k), F.lit(0).cast(t))).cast(t).alias(f"{k}_before") for k, t in kinds.items()])
+    so_far = Window.partitionBy("user_id", "_minute").orderBy("collected_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns(_sums(so_far)).join(before, ["user_id", "_minute"])
+    count = F.col("_count") + F.col("_count_before")
+    return rows.select(*events.columns, count.alias("actions_per_user"),
+                       ((F.col("_volume") + F.col("_volume_before")).cast("double") / count).alias("avg_data_volume_per_user"),
+                       (F.col("_failures") + F.col("_failures_before")).alias("failed_attempts_per_user"))
 
 
 def score_stream(spark: SparkSession, silver: str, out: str, checkpoint: str, forest: Forest,
                  trusted: list[str] = TRUSTED_CITIES, available_now: bool = True):
-    """Score cleaned events as they arrive: features, per-user running figures kept as
-    state, then the saved forest; scored rows are appended to ``out``.
+    """Score cleaned events as they arrive: features, running per-user figures, then the saved
+    forest. Scored rows are appended to ``out``, each batch once.
 
-    Running figures follow collection order, so each micro-batch takes whole committed
-    batches of the cleaned stream (no file limit: a limit could split a cleaned batch
-    and let earlier-collected rows arrive after later ones)."""
+    The checkpoint folder also keeps what each batch added to each user's totals. Running
+    figures follow collection order, so each micro-batch takes whole committed batches of the
+    cleaned stream (no file limit: a limit could split a cleaned batch and let
+    earlier-collected rows arrive after later ones)."""
     ship_package(spark)
-    events = cleaned_events(spark, silver)
-    profiled = events.groupBy("user_id").applyInPandasWithState(
-        _running_profile, _PROFILE_OUT, _PROFILE_STATE, "append", GroupStateTimeout.NoTimeout)
-    feats = features.add_flags(features.add_time_features(profiled), trusted)
-    raw = add_raw_scores(feats, forest).withColumn("model_id", F.lit(forest.model_id).cast("bigint"))
-    score = F.col("raw_score") - F.lit(forest.offset)
-    scored = raw.withColumn("anomaly_score", score).select(
-        *[f.name for f in CLEAN_SCHEMA.fields], "hour_of_day", "day_of_week", "is_night_login",
-        "is_foreign_location", "is_failed", "actions_per_user", "avg_data_volume_per_user",
-        "failed_attempts_per_user", "model_id", "anomaly_score",
-        anomaly_label(score).alias("anomaly_label"), severity(score).alias("severity"))
-    return _run(scored.writeStream.format("parquet").option("path", out).outputMode("append"),
-                checkpoint, available_now)
+    added = f"{checkpoint}/user_totals"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if read_parquet_if_exists(session, f"{out}/batch_id={batch_id}") is not None:
+            return
+        upsert_writer(added)(batch.groupBy("user_id").agg(*[v.alias(k) for k, v in _sums().items()]), batch_id)
+        totals = read_parquet_if_exists(session, added)
+        if totals is None:
+            return
+        totals = totals.filter(F.col("batch_id") < batch_id).groupBy("user_id").agg(
+            F.sum("_count").alias("_count"), F.sum("_volume").cast(_TOTAL).alias("_volume"), F.sum("_failures").alias("_failures"))
+        feats = features.add_flags(features.add_time_features(running_figures(batch, totals)), trusted)
+        value = F.col("raw_score") - F.lit(forest.offset)
+        scored = (add_raw_scores(feats, forest).withColumn("model_id", F.lit(forest.model_id).cast("bigint"))
+                  .withColumns({"anomaly_score": value, "anomaly_label": anomaly_label(value), "severity": severity(value)}))
+        upsert_writer(out)(scored.select(*[f.name for f in SCORED_STREAM_SCHEMA.fields]), batch_id)
+
+    return _run(cleaned_events(spark, silver).writeStream.foreachBatch(score), checkpoint, available_now)
+
+
+def scored_events(spark: SparkSession, out: str) -> DataFrame:
+    """All rows that ``score_stream`` has written to ``out``."""
+    rows = read_parquet_if_exists(spark, out)
+    return spark.createDataFrame([], SCORED_STREAM_SCHEMA) if rows is None else rows.select(*[f.name for f in SCORED_STREAM_SCHEMA.fields])
 
 
 def alert_stream(spark: SparkSession, scored_dir: str, out: str, checkpoint: str,
