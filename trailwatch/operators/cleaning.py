@@ -31,36 +31,38 @@ def fill_ingest_defaults(raw: DataFrame) -> DataFrame:
 
 def mark_missing(raw: DataFrame) -> DataFrame:
     """Every text cell that equals a missing-value token becomes null."""
-    return raw.withColumns({c: null_if_missing(F.col(c)) for c in _text_columns(raw)})
+    return raw.withColumns({c: null_if_missing(F.col(f"`{c}`")) for c in _text_columns(raw)})
 
 
-def parse_event_times(raw: DataFrame, keep_failures: bool = False) -> DataFrame:
+def parse_event_times(raw: DataFrame, keep_failures: bool = False, formats: tuple[str, ...] = ()) -> DataFrame:
     """Replace the text ``timestamp`` with the parsed wall-clock time; rows whose time
-    does not parse are dropped (or kept with a null time when ``keep_failures``)."""
-    parsed = raw.withColumn("timestamp", parse_wall_clock(F.col("timestamp")))
+    does not parse are dropped (or kept with a null time when ``keep_failures``).
+    ``formats`` are further accepted patterns, such as ``dd/MM/yyyy HH:mm``, tried in order."""
+    parsed = raw.withColumn("timestamp", parse_wall_clock(F.col("timestamp"), formats))
     return parsed if keep_failures else parsed.filter(F.col("timestamp").isNotNull())
 
 
 def normalize_text(df: DataFrame) -> DataFrame:
-    """Strip white space from the six text columns, lowercase action, status and
-    location, turn empty or 'nan'/'None' text into 'unknown' and missing volume into 0."""
-    stripped = {c: strip_unicode(F.col(c)) for c in TEXT_COLUMNS}
-    out = df.withColumns(stripped)
+    """Strip white space from the text columns (others than the six required ones too),
+    lowercase action, status and location, turn empty or 'nan'/'None' text into 'unknown' and
+    missing volume into 0."""
+    text = [c for c in _text_columns(df) if c != "timestamp"]
+    out = df.withColumns({c: strip_unicode(F.col(f"`{c}`")) for c in text})
     out = out.withColumns({c: F.lower(F.col(c)) for c in _LOWERED})
-    out = out.withColumns({c: fill_unknown(F.col(c)) for c in TEXT_COLUMNS})
+    out = out.withColumns({c: fill_unknown(F.col(f"`{c}`")) for c in text})
     return out.withColumn("data_volume_mb", fill_volume(F.col("data_volume_mb").cast("double")))
 
 
-def normalized_rows(raw: DataFrame) -> DataFrame:
+def normalized_rows(raw: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
     """Cleaning steps before de-duplication, keeping rows whose time fails (null time)."""
-    return normalize_text(parse_event_times(mark_missing(raw), keep_failures=True))
+    return normalize_text(parse_event_times(mark_missing(raw), True, formats))
 
 
-def clean_activity(raw: DataFrame) -> DataFrame:
+def clean_activity(raw: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
     """The full cleaning order: missing tokens, time parsing (failures dropped),
     trimming, lowercasing, unknown-filling, volume filling, then exact de-duplication
-    over every column."""
-    return normalized_rows(raw).filter(F.col("timestamp").isNotNull()).dropDuplicates()
+    over every column. ``formats``: see ``parse_event_times``."""
+    return normalized_rows(raw, formats).filter(F.col("timestamp").isNotNull()).dropDuplicates()
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
