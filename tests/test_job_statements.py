@@ -12,6 +12,7 @@ CASES = [
     (publish.round_trip_scored_stage, publish.ROUND_TRIP_SCORED_STAGE_SQL),
     (publish.publish_scored_table, publish.PUBLISH_SCORED_TABLE_SQL),
     (publish.publish_scored_by_date, publish.PUBLISH_SCORED_BY_DATE_SQL),
+    (publish.dashboard_cube, publish.DASHBOARD_CUBE_SQL),
     (streams.stream_hourly_user_activity, streams.STREAM_HOURLY_USER_ACTIVITY_SQL),
     (streams.stream_failed_login_bursts, streams.STREAM_FAILED_LOGIN_BURSTS_SQL),
     (streams.stream_new_foreign_locations, streams.STREAM_NEW_FOREIGN_LOCATIONS_SQL),
@@ -21,7 +22,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_duckdb_statement(spark, job, sql):
     d = data_dir("sf0.001")
-    assert_same_rows(job(spark, d), d, sql, rel_tol=0.0)
+    assert_same_rows(job(spark, d), d, sql, rel_tol=1e-12 if job is publish.dashboard_cube else 0.0)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

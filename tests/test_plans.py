@@ -49,3 +49,8 @@ def test_incident_numbering_avoids_single_partition(spark):
     # offset through a broadcast join instead of a window over all rows.
     assert len(windows) <= 1
     assert "BroadcastHashJoin" in plan and "_pid" in plan
+
+
+def test_summary_reads_the_events_once(spark):
+    df = scored.executive_summary(spark, data_dir("sf0.001"))
+    assert plan_text(df, "simple").count("FileScan") == 1

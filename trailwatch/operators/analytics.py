@@ -116,9 +116,12 @@ def daily_anomalies(scored: DataFrame, as_of: dt.date | str | None = None, days:
             .agg(F.count(F.lit(1)).cast("bigint").alias("anomaly_count")))
 
 
-def detection_summary(scored: DataFrame, *more: Column) -> DataFrame:
-    """Total rows, anomalies, their percentage, counts per severity and any ``more``
-    aggregates, in one pass."""
+def _percentage() -> Column:
+    return F.when(F.col("total_rows") > 0, F.lit(100.0) * F.col("anomalies") / F.col("total_rows")).cast("double")
+
+
+def detection_summary(scored: DataFrame) -> DataFrame:
+    """Total rows, anomalies, their percentage and counts per severity, in one pass."""
     sev = severity(F.col("anomaly_score"))
     agg = scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
@@ -126,30 +129,46 @@ def detection_summary(scored: DataFrame, *more: Column) -> DataFrame:
         F.count_if(sev == "High").cast("bigint").alias("high"),
         F.count_if(sev == "Medium").cast("bigint").alias("medium"),
         F.count_if(sev == "Low").cast("bigint").alias("low"),
-        *more,
     )
-    pct = F.when(F.col("total_rows") > 0, F.lit(100.0) * F.col("anomalies") / F.col("total_rows"))
-    return agg.select("total_rows", "anomalies", pct.cast("double").alias("anomaly_pct"),
-                      "high", "medium", "low", *agg.columns[5:])
+    return agg.select("total_rows", "anomalies", _percentage().alias("anomaly_pct"), "high", "medium", "low")
 
 
-def _arg_most(counts: DataFrame, key: str) -> DataFrame:
-    """The key with the largest count, ties to the smallest key (null when empty)."""
-    return counts.agg(F.min_by(key, F.struct(-F.col("anomaly_count"), F.col(key))).alias(key))
+def executive_summary(scored: DataFrame) -> DataFrame:
+    """detection_summary plus the most anomalous user and hour and the foreign anomalies.
 
+    One scan counts events by user and by hour at once; the totals are the sums over users."""
+    sev = severity(F.col("anomaly_score"))
+    counts = {"total_rows": F.lit(True), "anomalies": _anom(), "high": sev == "High", "medium": sev == "Medium",
+              "low": sev == "Low", "foreign_anomalies": _anom() & (F.col("is_foreign_location") == 1)}
+    both = scored.groupingSets([["user_id"], ["hour_of_day"]], "user_id", "hour_of_day").agg(
+        (F.grouping("user_id") == 0).alias("by_user"), *[F.count_if(c).alias(name) for name, c in counts.items()])
 
-def executive_summary(scored: DataFrame) -> DataFrame:
-    """detection_summary plus the most anomalous user and hour and the foreign anomalies."""
-    foreign = F.count_if(_anom() & (F.col("is_foreign_location") == 1)).cast("bigint").alias("foreign_anomalies")
-    summary = detection_summary(scored, foreign)
-    top_user = _arg_most(_anomaly_counts(scored, "user_id"), "user_id")
-    peak_hour = _arg_most(_anomaly_counts(scored, "hour_of_day"), "hour_of_day")
-    return summary.select(
-        *[c for c in summary.columns if c != "foreign_anomalies"],
-        top_user.scalar().alias("top_user"),
-        peak_hour.scalar().cast("int").alias("peak_hour"),
-        "foreign_anomalies",
-    )
+    def most(key: str, wanted: Column) -> Column:
+        """The key with the most anomalies, ties to the smallest key; null without any."""
+        return F.min_by(key, F.when(wanted & (F.col("anomalies") > 0), F.struct(-F.col("anomalies"), F.col(key))))
+
+    by_user = F.col("by_user")
+    total = both.agg(*[F.coalesce(F.sum(F.when(by_user, F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in counts],
+                     most("user_id", by_user).alias("top_user"), most("hour_of_day", ~by_user).cast("int").alias("peak_hour"))
+    return total.select("total_rows", "anomalies", _percentage().alias("anomaly_pct"), "high", "medium", "low",
+                        "top_user", "peak_hour", "foreign_anomalies")
+
+
+def dashboard_cube(scored: DataFrame) -> DataFrame:
+    """Events, anomalies by severity, volume and worst score for every combination of date,
+    location and action, with all subtotals.
+
+    Events are added up by all three first, so only those sums are repeated for the subtotals."""
+    sev = severity(F.col("anomaly_score"))
+    keys = ["event_date", "location", "action"]
+    cells = scored.withColumn("event_date", F.col("timestamp").cast("date")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("events"), *[F.count_if(sev == level.title()).alias(level) for level in ("high", "medium", "low")],
+        F.sum("data_volume_mb").alias("volume_mb"), F.min("anomaly_score").alias("worst_score"))
+    flags = {"by_date": "event_date", "by_location": "location", "by_action": "action"}
+    sums = [F.sum(c).alias(c) for c in ("events", "high", "medium", "low", "volume_mb")]
+    cube = cells.cube(*keys).agg(*[(F.grouping(key) == 0).alias(flag) for flag, key in flags.items()], *sums,
+                                 F.min("worst_score").alias("worst_score"))
+    return cube.select(*flags, *keys, "events", "high", "medium", "low", "volume_mb", "worst_score")
 
 
 def hourly_anomaly_histogram(scored: DataFrame) -> DataFrame:

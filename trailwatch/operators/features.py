@@ -10,7 +10,7 @@ from trailwatch.operators.lineage import materialize
 from trailwatch.schema import SUMMARY_FEATURES, TRUSTED_CITIES
 
 # Volume sums are exact decimals so per-user means do not depend on summation order.
-_EXACT_SUM = "decimal(38,9)"
+EXACT_SUM = "decimal(38,9)"
 
 
 def add_time_features(df: DataFrame, night_start: int = 22, night_end: int = 5) -> DataFrame:
@@ -46,7 +46,7 @@ def user_profiles(df: DataFrame) -> DataFrame:
     failed = F.when(F.col("status") == "failed", 1).otherwise(0)
     agg = df.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("actions_per_user"),
-        F.sum(F.col("data_volume_mb").try_cast(_EXACT_SUM)).alias("_volume"),
+        F.sum(F.col("data_volume_mb").try_cast(EXACT_SUM)).alias("_volume"),
         F.sum(failed).cast("bigint").alias("failed_attempts_per_user"),
     )
     return agg.select(

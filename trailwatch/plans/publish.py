@@ -1,6 +1,6 @@
 """Publishing the scored stage: a CSV round trip, the queryable ``cloud_logs`` table with
-its standard summaries, and a date-partitioned table whose reruns replace only their
-dates."""
+its standard summaries, a date-partitioned table whose reruns replace only their dates, and
+the dashboard's table of subtotals."""
 
 from __future__ import annotations
 
@@ -98,3 +98,20 @@ SELECT row_id, user_id, CAST("timestamp" AS DATE) AS event_date, anomaly_score,
        {SEVERITY} AS severity
 FROM scored_events
 """
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the dashboard's summary table, with all subtotals, and return it."""
+    folder = folder or fresh_folder(spark, "dashboard_cube")
+    analytics.dashboard_cube(load(spark, tables_dir, "scored_events")).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+DASHBOARD_CUBE_SQL = f"""
+WITH g AS (SELECT *, CAST("timestamp" AS DATE) AS event_date, {SEVERITY} AS severity FROM scored_events)
+SELECT GROUPING(event_date) = 0 AS by_date, GROUPING(location) = 0 AS by_location, GROUPING(action) = 0 AS by_action,
+       event_date, location, action, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (severity = 'High') AS BIGINT) AS high, CAST(COUNT(*) FILTER (severity = 'Medium') AS BIGINT) AS medium,
+       CAST(COUNT(*) FILTER (severity = 'Low') AS BIGINT) AS low, SUM(data_volume_mb) AS volume_mb, MIN(anomaly_score) AS worst_score
+FROM g GROUP BY CUBE (event_date, location, action)
+"""

@@ -39,6 +39,21 @@ REQUIRED_COLUMNS = [
     "data_volume_mb", "status",
 ]
 
+# What each required column holds, for people who prepare uploads.
+COLUMN_GUIDE = {
+    "user_id": "Who acted: one account name or id per person or service",
+    "timestamp": "When it happened, such as 2024-01-31 17:45:00",
+    "action": "What was done, such as GetObject or ConsoleLogin",
+    "resource": "What it was done to, such as a bucket or server name",
+    "ip_address": "The network address that the request came from",
+    "location": "The city or region that the request came from",
+    "data_volume_mb": "Megabytes moved, as a plain number; 0 if none",
+    "status": "How it ended: success or failed",
+}
+
+# Names that other systems give to required columns.
+OTHER_NAMES = {"user_id": "username", "timestamp": "event_time", "action": "event_type"}
+
 TEXT_COLUMNS = ["user_id", "action", "resource", "ip_address", "location", "status"]
 
 RAW_SCHEMA = T.StructType([

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.functions.text import is_missing
-from trailwatch.schema import RAW_SCHEMA, REQUIRED_COLUMNS
+from trailwatch.schema import COLUMN_GUIDE, RAW_SCHEMA, REQUIRED_COLUMNS
 from trailwatch.sources import cloudtrail, csv_uploads
 
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -24,7 +24,7 @@ class MissingColumnsError(ValueError):
 
 def describe_schema() -> str:
     """The raw activity layout, for error messages and help text."""
-    return "\n".join(f"  {f.name}: {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    return "\n".join(f"  {f.name} ({f.dataType.simpleString()}): {COLUMN_GUIDE[f.name]}" for f in RAW_SCHEMA.fields)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
