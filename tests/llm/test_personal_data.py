@@ -60,6 +60,23 @@ def test_model_adds_spans_that_miss_the_format_by_a_detail(table):
     assert (got[3].text, got[4].text, got[5].text) == (None, "", "Mail [EMAIL] or [EMAIL]")
 
 
+def phone_rows(plus_every):
+    """Made-up phone numbers, of which one in ``plus_every`` has the plus (with 1, nearly all), and parcel numbers."""
+    rng = random.Random(7)
+    number = lambda: f"({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}"
+    filler = lambda: " ".join(rng.choice("some plain words that stand in any text at all".split()) for _ in range(12))
+    plus = lambda k: "" if (k % 99 == 0 if plus_every == 1 else k % plus_every) else "+"
+    return [(k, f"{filler()} call {plus(k)}1 {number()} {filler()}") for k in range(800)] + [(k, f"{filler()} parcel {k}00{k} {filler()}") for k in range(800, 900)]
+
+
+def test_rare_kinds_get_their_own_sample(table):
+    rows = phone_rows(1)
+    # Made-up addresses crowd out all else.
+    crowd = [(k, " ".join(f"mail u{k}x{n}@example.org" for n in range(200))) for k in range(1000, 2000)]
+    model = fit_span_model(table("doc_id long, text string", rows + crowd))
+    assert [s[0] for s in model.chosen(rows[0][1], strict_spans(rows[0][1]))] == ["phone"]
+
+
 def test_nothing_to_learn_from(table):
     model = fit_span_model(table("doc_id long, text string", []))
     assert isinstance(model, SpanModel) and model.thresholds == {}

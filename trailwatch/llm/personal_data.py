@@ -5,12 +5,14 @@ patterns propose spans, and boosted trees score them by shape and surroundings.
 learn from the proposals themselves: those that a strict format confirms count as personal.
 What makes a format strict (the plus sign, the check digit) is kept from them, so a span
 that looks and stands like a confirmed one scores high without it. Each kind has its own
-threshold, set on proposals held back from fitting so that nearly all above it are confirmed."""
+threshold, set on all proposals held back from fitting so that nearly all above it are right."""
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.llm.boosted_trees import BoostedTrees
-from trailwatch.llm.tasks import Batches, bounded_sample, over_batches
+from trailwatch.llm.tasks import Batches, over_batches
 from trailwatch.operators.lineage import materialize
 from trailwatch.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
-# About so many proposals at most, drawn by hash from all, fit and calibrate the trees.
+# At most so many proposals, an equal share of each kind, fit the trees.
 FIT_PROPOSALS = 20_000
 CONFIRMED_SHARE = 0.98
 _LEAST_ABOVE = 50
+# A cue word stands before so many confirmed spans at least, and so many times as often as elsewhere.
+_CUE_SPANS, _CUE_LIFT = 5, 5
+# Cues say nothing of a kind if they are not so much more frequent before its confirmed spans than elsewhere.
+_CUE_MARGIN = 0.2
+# Scores are counted in steps of log-odds.
+_STEP = 0.05
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -34,6 +42,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[^\W\d_]+")
 #: Broad patterns that propose spans.
 _PROPOSE = {
     "email": re.compile(r"(?<=@) ?[^\s@<>(),;:\"]{3,255}"),
@@ -108,17 +117,28 @@ def _proposals(text: str, strict: dict) -> list[tuple[str, int, int, bool]]:
     return out
 
 
+def _word_before(text: str, at: int) -> str:
+    """The last word that ends before a place, in lower case and without punctuation."""
+    words = _WORD.findall(text[max(0, at - 40): at])
+    return words[-1].lower() if words else ""
+
+
+_PROPOSED = "id long, kind int, start long, features array<double>, confirmed boolean, cue string, elsewhere string, around long"
+
+
 def _propose(batches: Batches) -> Batches:
     for batch in batches:
-        features, confirmed, place = [], [], []
-        for text in batch["text"]:
+        rows = []
+        for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
             text = text.as_py()
             for kind, start, end, known in _proposals(text, strict_spans(text)):
-                features.append(_features(text, kind, start, end))
-                confirmed.append(known)
-                place.append(zlib.crc32(text[max(0, start - 99): end + 99].encode()))
-        yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), pa.array(confirmed, pa.bool_()), pa.array(place, pa.int64())],
-                                         ["features", "confirmed", "place"])
+                around = zlib.crc32(text[max(0, start - 99): end + 99].encode())
+                # A word from anywhere in the text, to compare the word before the span with.
+                elsewhere = _word_before(text, (around + start * 7919) % (len(text) + 1))
+                rows.append((id_, KINDS.index(kind), start, _features(text, kind, start, end), known, _word_before(text, start), elsewhere, around))
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.float64()), pa.bool_(), pa.string(), pa.string(), pa.int64())
+        columns = zip(*rows) if rows else [[]] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in _PROPOSED.split(", ")])
 
 
 class SpanModel:
@@ -140,28 +160,65 @@ class SpanModel:
         return taken
 
 
+def _cue_words(cues: list[str], elsewhere: list[str]) -> list[str]:
+    """Words that stand before confirmed spans far more often than elsewhere."""
+    before, other = Counter(cues), Counter(elsewhere)
+    return sorted(w for w, n in before.items() if w and n >= _CUE_SPANS and n / len(cues) >= _CUE_LIFT * other[w] / len(elsewhere))
+
+
+def _count_scores(trees: BoostedTrees):
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            if len(batch):
+                p = np.clip(trees.predict(np.array(batch["features"].to_pylist(), float)), 1e-12, 1 - 1e-12)
+                steps = np.floor(np.log(p / (1 - p)) / _STEP).astype(np.int64)
+                yield batch.drop_columns(["features"]).append_column("step", pa.array(steps))
+
+    return run
+
+
+def _threshold(steps: list, confirmed_share: float) -> float | None:
+    """The lowest score above which ``confirmed_share`` of the spans are right, from one kind's
+    counts by falling score: step, confirmed and other spans, those of each with a cue, and cues elsewhere."""
+    step, known, others, known_cued, others_cued, cued_elsewhere = np.array(steps, float).T
+    usual, elsewhere = known_cued.sum() / max(known.sum(), 1), cued_elsewhere.sum() / (known + others).sum()
+    known, others, others_cued = np.cumsum(known), np.cumsum(others), np.cumsum(others_cued)
+    right = np.zeros(len(step))
+    good = np.flatnonzero(((known + right * others) / (known + others) >= confirmed_share) & (known + others > _LEAST_ABOVE))
+    return float(1 / (1 + np.exp(-step[good[-1]] * _STEP))) if len(good) else None
+
+
 def fit_span_model(docs: DataFrame, text_column: str = "text", fit_proposals: int = FIT_PROPOSALS,
-                   confirmed_share: float = CONFIRMED_SHARE) -> SpanModel:
-    """Fit the trees on half of at most ``fit_proposals`` proposals and set each kind's
-    threshold on the other half: the lowest score above which ``confirmed_share`` of them
-    are confirmed. A kind with too few proposals adds no spans."""
-    texts = docs.where(F.col(text_column).rlike("[0-9@]")).select(F.col(text_column).cast("string").alias("text"))
-    rows = materialize(over_batches(texts, _propose, "features array<double>, confirmed boolean, place long"), "span_proposals")
-    rows = bounded_sample(rows, fit_proposals, "place").orderBy("place", "features").collect()
-    x, y = np.array([r.features for r in rows], float), np.array([r.confirmed for r in rows], float)
-    held = np.arange(len(rows)) % 2 == 1
-    if not held.any() or len(set(y[~held].tolist())) < 2:
+                   confirmed_share: float = CONFIRMED_SHARE, id_column: str = "doc_id") -> SpanModel:
+    """Fit the trees on at most ``fit_proposals`` of one half of the proposals, drawn from each
+    kind apart, and set each kind's threshold on the whole other half: the lowest score above
+    which ``confirmed_share`` of them are right. A kind with too few proposals adds no spans."""
+    texts = docs.where(F.col(text_column).rlike("[0-9@]")).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = over_batches(texts, _propose, _PROPOSED)
+    # Copies of a text are drawn apart from each other, those without an id by their row.
+    draw = F.xxhash64(F.coalesce("id", F.monotonically_increasing_id()), "kind", "start", "around")
+    rows = materialize(rows.withColumn("draw", draw).drop("id", "start", "around"), "span_proposals")
+    fitting, held = rows.where("draw >= 0"), rows.where("draw < 0")
+    each, sample = fit_proposals // len(KINDS), []
+    for kind, n in sorted(tuple(r) for r in fitting.groupBy("kind").count().collect()):
+        # Twice as many as wanted pass the first test, so few rows are sorted.
+        own = fitting.where(F.col("kind") == kind)
+        likely = own.where(F.col("draw") < (each << 64) // n) if n > 2 * each else own
+        sample += likely.orderBy("draw").limit(each).collect()
+    x, y = np.array([r.features for r in sample], float), np.array([r.confirmed for r in sample], float)
+    if len(set(y.tolist())) < 2:
         return SpanModel(None, {})
-    trees, thresholds = BoostedTrees().fit(x[~held], y[~held]), {}
+    trees, thresholds = BoostedTrees().fit(x, y), {}
+    cued = {k: _cue_words([r.cue for r in sample if r.kind == k and r.confirmed], [r.elsewhere for r in sample if r.kind == k]) for k in range(len(KINDS))}
+    is_cue = lambda word: F.coalesce(reduce(lambda a, b: a | b, [(F.col("kind") == k) & F.col(word).isin(words) for k, words in cued.items()]), F.lit(False))
+    scored = over_batches(held.select("kind", "confirmed", is_cue("cue").alias("cued"), is_cue("elsewhere").alias("elsewhere"), "features"),
+                          _count_scores(trees), "kind int, confirmed boolean, cued boolean, elsewhere boolean, step long")
+    counts = scored.groupBy("kind", "step").agg(*[F.count_if(F.expr(c)) for c in ("confirmed", "not confirmed", "confirmed and cued", "not confirmed and cued", "elsewhere")]).collect()
     for k, kind in enumerate(KINDS):
-        own = held & (x[:, 0] == k)
-        scores, known = trees.predict(x[own]), y[own]
-        order = np.argsort(-scores, kind="stable")
-        share = np.cumsum(known[order]) / np.arange(1, len(order) + 1)
-        last = np.append(scores[order][1:] < scores[order][:-1], True)[: len(order)]
-        good = np.flatnonzero(last & (share >= confirmed_share) & (np.arange(len(order)) >= _LEAST_ABOVE))
-        if len(good):
-            thresholds[kind] = float(scores[order][good[-1]])
+        own = sorted((tuple(r)[1:] for r in counts if r.kind == k), reverse=True)
+        threshold = _threshold(own, confirmed_share) if own else None
+        if threshold is not None:
+            thresholds[kind] = threshold
     return SpanModel(trees, thresholds)
 
 
