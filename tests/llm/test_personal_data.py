@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from trailwatch.llm.boosted_trees import BoostedTrees
-from trailwatch.llm.personal_data import SpanModel, find_personal_data, fit_span_model, strict_spans
+from trailwatch.llm.personal_data import SpanModel, _threshold, find_personal_data, fit_span_model, strict_spans
 
 
 def plain(text):
@@ -77,6 +77,20 @@ def test_rare_kinds_get_their_own_sample(table):
     assert [s[0] for s in model.chosen(rows[0][1], strict_spans(rows[0][1]))] == ["phone"]
 
 
+def test_finds_what_often_misses_the_format(table):
+    rows = phone_rows(2)
+    model = fit_span_model(table("doc_id long, text string", rows))
+    assert [s[0] for s in model.chosen(rows[1][1], strict_spans(rows[1][1]))] == ["phone"]
+    assert model.chosen(rows[-1][1], strict_spans(rows[-1][1])) == []
+
+
+def test_unconfirmed_spans_without_cues_count_as_wrong():
+    # step, confirmed, others, confirmed with a cue, others with a cue, cues elsewhere
+    assert _threshold([(5, 500, 500, 450, 450, 10)], 0.98) is not None
+    assert _threshold([(5, 500, 500, 450, 5, 10)], 0.98) is None
+    assert _threshold([(5, 500, 500, 10, 10, 10)], 0.98) is None
+
+
 def test_nothing_to_learn_from(table):
     model = fit_span_model(table("doc_id long, text string", []))
     assert isinstance(model, SpanModel) and model.thresholds == {}

@@ -5,7 +5,11 @@ patterns propose spans, and boosted trees score them by shape and surroundings.
 learn from the proposals themselves: those that a strict format confirms count as personal.
 What makes a format strict (the plus sign, the check digit) is kept from them, so a span
 that looks and stands like a confirmed one scores high without it. Each kind has its own
-threshold, set on all proposals held back from fitting so that nearly all above it are right."""
+threshold, set on all proposals held back from fitting so that nearly all above it are right.
+
+A span that no strict format confirms may still be right. The word before it tells, which the
+trees don't see: some words stand before confirmed spans far more often than elsewhere. How
+often they stand before the unconfirmed spans shows how many of those are right."""
 
 from __future__ import annotations
 
@@ -184,6 +188,10 @@ def _threshold(steps: list, confirmed_share: float) -> float | None:
     usual, elsewhere = known_cued.sum() / max(known.sum(), 1), cued_elsewhere.sum() / (known + others).sum()
     known, others, others_cued = np.cumsum(known), np.cumsum(others), np.cumsum(others_cued)
     right = np.zeros(len(step))
+    if usual - elsewhere >= _CUE_MARGIN:
+        # Two standard errors are allowed for, so that chance shuts no kind out.
+        error = 2 * np.sqrt(usual * (1 - usual) / np.maximum(others, 1))
+        right = np.clip((others_cued / np.maximum(others, 1) - elsewhere + error) / (usual - elsewhere), 0, 1)
     good = np.flatnonzero(((known + right * others) / (known + others) >= confirmed_share) & (known + others > _LEAST_ABOVE))
     return float(1 / (1 + np.exp(-step[good[-1]] * _STEP))) if len(good) else None
 
