@@ -18,7 +18,8 @@ def test_round_trip_and_seek(table, tmp_path):
         assert (r.url, r.payload_bytes, r.payload_digest) == (url, len(data), hashlib.sha1(data).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", holder[k]) if k in holder else ("response", None))
         assert r.payload == (b"" if k in holder else data)
-    assert len(got) == len(pages) + 1
+    assert len(got) == len(pages) + 2
+    assert (got[None].url, got[None].record_type, got[None].payload) == ("u", "response", b"lost")
     for r in index.collect():
         assert fetch_record(folder, r.bundle, r.frame, r.offset, r.length)["payload"] == got[r.id].payload
     for file in (tmp_path / "bundles").iterdir():

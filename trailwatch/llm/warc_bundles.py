@@ -37,10 +37,12 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _INDEX = "id long, bundle string, frame int, offset long, length long"
 
 
-def _record(kind: str, page: int, url: str, digest: str, refers_to: int | None, payload_bytes: int, payload: bytes) -> bytes:
-    """One WARC/1.1 record. A revisit keeps the response's headers and leaves out the payload."""
+def _record(kind: str, page: int | None, url: str, digest: str, refers_to: int | None, payload_bytes: int, payload: bytes) -> bytes:
+    """One WARC/1.1 record; a page without an id gets a random record id. A revisit keeps the
+    response's headers and leaves out the payload."""
+    name = f"urn:uuid:{uuid.uuid4()}" if page is None else f"urn:page:{page}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
-    fields = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page}>", "WARC-Date: 1970-01-01T00:00:00Z",
+    fields = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", "WARC-Date: 1970-01-01T00:00:00Z",
               f"WARC-Target-URI: {' '.join(url.split())}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response"]
     if kind == "revisit":
         fields += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {_REVISIT_PROFILE}"]
@@ -158,15 +160,15 @@ def write_bundles(pages: DataFrame, folder: str, id_column: str = "page_id", url
 
     ``folder`` must be a new or empty one that all executors share. Pages whose payloads are
     equal and have ``revisit_bytes`` or more become revisits of the one with the largest id.
-    A null html is an empty payload, a null url an empty one; rows without an id are left
-    out; of rows that repeat an id each gets a record. Other columns are ignored.
+    A null html is an empty payload, a null url an empty one; rows without an id
+    hold their own payload; of rows that repeat an id each gets a record. Other columns are ignored.
 
     The index has a row per record: ``id``, ``bundle`` (file name), ``frame``, ``offset`` in
     the unpacked frame and ``length``. It is stored, so later reads don't write again."""
     files, root = _open(folder)
     files.create_dir(root, recursive=True)
     payload = F.coalesce(F.col(html_column).cast("string"), F.lit("")).cast("binary")
-    rows = pages.where(F.col(id_column).isNotNull()).select(
+    rows = pages.select(
         F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"), payload.alias("payload"),
         F.sha1(payload).alias("digest"), F.length(payload).cast("long").alias("payload_bytes"))
     # Only contents that occur twice are looked up, and a hot one is split over tasks by the join.
@@ -174,9 +176,11 @@ def write_bundles(pages: DataFrame, folder: str, id_column: str = "page_id", url
     holders = materialize(holders.where("other < holder").select("digest", "holder"), "page_contents")
     revisits = materialize(rows.select("id", "digest", "payload_bytes").where(F.col("payload_bytes") >= revisit_bytes).join(holders, "digest")
                            .where("id < holder").select("id", "holder").distinct(), "revisits")
-    rows = rows.join(revisits, "id", "left").select("id", "url", "digest", F.col("holder").alias("refers_to"), "payload_bytes",
+    # Rows without an id stay out of the join, which would put them all in one task.
+    unnamed = rows.where("id is null").select("id", "url", "digest", F.lit(None).cast("long").alias("refers_to"), "payload_bytes", "payload")
+    rows = rows.where("id is not null").join(revisits, "id", "left").select("id", "url", "digest", F.col("holder").alias("refers_to"), "payload_bytes",
                                                     F.when(F.col("holder").isNull(), F.col("payload")).alias("payload"))
-    return materialize(over_batches(rows, _write(folder, frame_bytes, bundle_bytes), _INDEX), "warc_index")
+    return materialize(over_batches(rows.union(unnamed), _write(folder, frame_bytes, bundle_bytes), _INDEX), "warc_index")
 
 
 def _read(folder: str):
@@ -189,7 +193,7 @@ def _read(folder: str):
                     for number in frames:
                         records = [parse_record(r) for r in split_records(reader.frame(number))]
                         fields = [r["fields"] for r in records]
-                        page = lambda name: [int(f[name][len("<urn:page:"):-1]) if name in f else None for f in fields]
+                        page = lambda name: [int(f[name][len("<urn:page:"):-1]) if f.get(name, "").startswith("<urn:page:") else None for f in fields]
                         yield pa.RecordBatch.from_pydict({
                             "id": pa.array(page("warc-record-id"), pa.int64()), "url": [f["warc-target-uri"] for f in fields],
                             "record_type": [f["warc-type"] for f in fields], "refers_to": pa.array(page("warc-refers-to"), pa.int64()),
