@@ -27,18 +27,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number for each row, as ids may repeat or be missing."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once if its row
-    repeats. Documents without an id all stay."""
-    others = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates: the one with the smallest id, or any
+    if none has an id."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop every document that holds a passage of a benchmark item."""
-    leaks = find_contamination(docs, load(spark, tables_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = find_contamination(rows, load(spark, tables_dir, "benchmark"), "_row").where("n_hit > 0").select("_row")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -28,6 +28,19 @@ def test_stages_keep_what_they_should(spark, table, tmp_path):
     assert b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start))[:-4] == Encoder(vocabulary_file()).encode(kept[61].text)
 
 
+def test_rows_are_judged_without_relying_on_ids(spark, table, tmp_path):
+    rng = random.Random(4)
+    text = lambda n=60: " ".join(f"word{rng.randrange(9999)}" for _ in range(n))
+    # Made-up documents: two texts under one id, copies without an id, and a benchmark passage without an id.
+    item, copied, one, other = text(20), text(), text(), text()
+    rows = [(1, one), (1, other), (None, copied), (None, copied), (7, copied), (None, f"{text(9)} {item}")]
+    table("item_id long, text string", [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table(COLUMNS, [(k, t, "en", "s", len(t)) for k, t in rows])
+    docs = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(1, one), (1, other), (7, copied)])
+
+
 def test_stages_take_empty_tables(spark, table, tmp_path):
     table("item_id long, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES:
