@@ -1,10 +1,11 @@
-"""Passages of benchmark items in documents, found through a positional inverted index.
+"""Passages of benchmark items in documents, found around their rarest words.
 
 An item is split into windows of ten consecutive words. Counting the items' words over all
-documents shows which word of each window is rarest, and only those words are indexed: a
+documents shows which word of each window is rarest, and only those words are looked for: a
 posting holds the document, the position and the words around it. A window occurs where the
 posting of its rarest word, moved by the word's place in the window, has the other words at
-theirs. Common words are never looked up, however often they occur."""
+theirs. Postings are compared as they are made, and none is stored. Common words are never
+looked up, however often they occur."""
 
 from __future__ import annotations
 
