@@ -24,6 +24,12 @@ def test_encoder_equals_the_tokenizers_library():
     assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == reference_ids(texts)
 
 
+def test_long_runs_of_white_space_and_letters():
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "a" + " " * 300_000 + "b c" + "\n" * 20_000 + " d" + "\t \n" * 9_000 + "x", "ab" * 1_000_000]
+    encoder = Encoder(vocabulary_file())
+    assert all(np.array_equal(encoder.ids(t), ids) for t, ids in zip(texts, reference_ids(texts)))
+
+
 def test_every_id_lies_in_one_piece_and_little_is_padded(table):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["word", "other", "end.", "étude"]) for _ in range(rng.choice([1, 5, 60, 3000]))) for _ in range(150)] + odd_texts() + [None]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 
 import numpy as np
@@ -29,6 +30,8 @@ _CUT_EVERY = 128
 # Tokens whose cuts are chosen together; the last sequence of each such block may be short.
 _BLOCK_TOKENS = 1 << 20
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern can't split longer runs of white space: its search overflows the stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class Encoder:
@@ -43,9 +46,19 @@ class Encoder:
         self.sentence_ends = np.zeros(max(ranks.values()) + 1, bool)
         self.sentence_ends[[rank for token, rank in ranks.items() if token.strip() in (b".", b"!", b"?") or token == b"\n"]] = True
 
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text. A long run of white space is one part for the pattern, but for its
+        last character where more text follows; it is encoded by itself."""
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end() - (run.end() < len(text))
+            parts += [self.encoding.encode_ordinary(text[at: run.start()]), self.encoding._encode_single_piece(text[run.start(): end])]
+            at = end
+        return np.concatenate([np.array(p, "<u4") for p in [*parts, self.encoding.encode_ordinary(text[at:])]])
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit values."""
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return self.ids(text).tobytes()
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
