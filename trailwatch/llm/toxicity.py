@@ -92,7 +92,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).dropna()
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
     prior = labels.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0] or 0.0
-    toxic = bounded_sample(labels.where("label = 1").select("id").distinct(), fit_toxic, "id")
+    # About ``fit_toxic`` ids, so they go to the texts and no text is shuffled.
+    toxic = F.broadcast(bounded_sample(labels.where("label = 1").select("id").distinct(), fit_toxic, "id"))
     sets = lambda rows: [np.frombuffer(r.words, np.uint64) for r in over_batches(rows.select("text"), _word_sets, "words binary").collect()]
     return learn_from_positives(sets(texts.join(toxic, "id", "left_semi")), sets(bounded_sample(texts, fit_unlabelled, "id")), prior)
 
