@@ -16,6 +16,8 @@ the distance never exceeds the true difference), then an exact comparison of the
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SIGNATURES = 36
 SKETCH_BITS = 1024
+CENTRES = 8
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -119,11 +122,28 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return materialize(over_batches(both.select("a", "b", "text_a", "text_b"), _compare(size, percent), "a long, b long"), "links")
 
 
+def _open_keys(keys: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``keys`` with the component of each set, and the keys that sets of several components share."""
+    placed = keys.join(components, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    return placed, placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+
+
+def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Candidate pairs of the sets that share a signature with one of them, drawn anew each
+    ``turn``, and are in another component than it. A group of near copies has CENTRES of them."""
+    placed, apart = _open_keys(keys, components)
+    placed = materialize(placed.join(apart, "key"), "open_sets")
+    drawn = F.xxhash64(F.lit(turn), F.pmod("key", F.lit(CENTRES)), "id")
+    centres = placed.groupBy("key").agg(F.min_by(F.struct(F.col("id").alias("b"), F.col("component").alias("other")), drawn).alias("centre")).select("key", "centre.*")
+    pairs = placed.join(centres, "key").where("component <> other").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+    return (pairs.join(sets.alias("l"), F.col("a") == F.col("l.id")).join(sets.alias("r"), F.col("b") == F.col("r.id"))
+            .where(_may_be_similar("l", "r", percent)).select("a", "b"))
+
+
 def _across_components(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that share a signature but no component yet. The join itself compares
     their sketches, so pairs that can't be similar are never emitted."""
-    placed = keys.join(components, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    placed, apart = _open_keys(keys, components)
     placed = placed.join(materialize(apart, "open_keys"), "key").join(sets.select("id", "n", "sketch"), "id")
     placed = materialize(placed, "open_sets")
     return (placed.alias("l").join(placed.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")) & _may_be_similar("l", "r", percent))
@@ -156,7 +176,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
              .where(_may_be_similar("l", "r", percent)).select("a", "b"))
     links = _linked(stars, texts, shingle_words, percent)
     components = connected_components(links)
-    # Then compare what shares a signature and is still apart.
+    # Near copies may be too far from that one and still be linked through others. Comparing them
+    # with a few drawn ones joins most, at a cost in step with their number.
+    for turn in count():
+        more = _linked(_with_centres(keys.select("key", "id"), sketched, components, percent, turn), texts, shingle_words, percent)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        components = connected_components(links)
+    # Then compare all that share a signature and are still apart.
     more = _linked(_across_components(keys.select("key", "id"), sketched, components, percent), texts, shingle_words, percent)
     if not more.isEmpty():
         components = connected_components(links.union(more))
