@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 
@@ -39,6 +40,22 @@ def test_long_runs_take_linear_time():
         strict_spans(text)
 
 
+def test_zeros_before_an_address():
+    text = "0" * 5000 + ".1.1.1 and " + "0" * 5000 + "300.1.1.1"
+    assert strict_spans(text)["ip"] == [(0, 5006)]
+
+
+def test_many_spans_in_one_text():
+    # A made-up server log with 100,000 addresses and as many numbers that only look like phone numbers.
+    text = "\n".join(f"10.{k % 256}.{k // 256 % 256}.7 id 555 {k:07d}" for k in range(100_000))
+    model = SpanModel(BoostedTrees(), {kind: 0.0 for kind in ("phone", "ip")})
+    model.trees.predict = lambda x: np.full(len(x), 0.5)
+    start = time.monotonic()
+    strict = strict_spans(text)
+    assert len(strict["ip"]) == 100_000 and len(model.chosen(text, strict)) == 100_000
+    assert time.monotonic() - start < 60
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(1).random((4000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)

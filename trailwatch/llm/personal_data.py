@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right, insort
 from collections import Counter
 from functools import reduce
 
@@ -83,7 +84,8 @@ def strict_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     if "@" in text:
         found["email"] = _emails(text)
     if _DIGIT.search(text):
-        found["ip"] = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        parts = lambda address: [p.lstrip("0") or "0" for p in address.split(".")]
+        found["ip"] = [m.span() for m in _IP.finditer(text) if all(len(p) < 4 and int(p) < 256 for p in parts(m[0]))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 16:
                 digits = m[0].replace(" ", "").replace("-", "")
@@ -95,7 +97,9 @@ def strict_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 
 
 def _overlaps(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
-    return any(a < span[1] and span[0] < b for a, b in others)
+    """Whether a span touches one of ``others``, which are in order and apart from each other."""
+    after = bisect_right(others, span[0], key=lambda other: other[1])
+    return after < len(others) and others[after][0] < span[1]
 
 
 def _features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -157,10 +161,11 @@ class SpanModel:
         if not open_:
             return []
         scores = self.trees.predict(np.array([_features(text, *s) for s in open_], float))
-        taken = []
+        taken, places = [], []
         for score, (kind, start, end) in sorted(zip(scores.tolist(), open_), key=lambda s: (-s[0], s[1])):
-            if score >= self.thresholds[kind] and not _overlaps((start, end), [t[1:] for t in taken]):
+            if score >= self.thresholds[kind] and not _overlaps((start, end), places):
                 taken.append((kind, start, end))
+                insort(places, (start, end))
         return taken
 
 
