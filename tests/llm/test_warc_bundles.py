@@ -1,7 +1,9 @@
 import hashlib
 
 import zstandard
+from pyspark.sql import functions as F
 
+from trailwatch.llm import warc_bundles
 from trailwatch.llm.warc_bundles import fetch_record, read_bundles, write_bundles
 
 
@@ -30,3 +32,19 @@ def test_round_trip_and_seek(table, tmp_path):
 def test_empty_table(table, tmp_path):
     folder = str(tmp_path / "none")
     assert read_bundles(write_bundles(table("page_id long, url string, html string", []), folder), folder).count() == 0
+
+
+def test_repeated_ids_keep_their_payloads(table, tmp_path):
+    a, b = "a" * 2000, "b" * 2000
+    folder = str(tmp_path / "repeated")
+    index = write_bundles(table("page_id long, url string, html string", [(5, "u", a), (9, "u", a), (5, "u", b)]), folder)
+    got = sorted((r.id, r.record_type, r.refers_to or 0, r.payload) for r in read_bundles(index, folder).collect())
+    assert got == [(5, "response", 0, b.encode()), (5, "revisit", 9, b""), (9, "response", 0, a.encode())]
+
+
+def test_tasks_follow_the_bytes(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_bundles, "TASK_BYTES", 100_000)
+    folder = str(tmp_path / "many")
+    index = write_bundles(table("page_id long, url string, html string", [(k, "u", f"{k} " * 2000) for k in range(200)]), folder, frame_bytes=20_000)
+    tasks = read_bundles(index, folder, frames_at_once=2).select(F.spark_partition_id().alias("task"), "id")
+    assert tasks.count() == 200 and tasks.select("task").distinct().count() > 8

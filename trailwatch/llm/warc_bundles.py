@@ -30,6 +30,8 @@ from trailwatch.tables import load
 REVISIT_BYTES = 1000
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+# Unpacked bytes that one task reads.
+TASK_BYTES = 16 << 20
 _LEVEL = 3
 # Format values of the seekable Zstandard format.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -175,10 +177,10 @@ def write_bundles(pages: DataFrame, folder: str, id_column: str = "page_id", url
     holders = rows.where(F.col("payload_bytes") >= revisit_bytes).groupBy("digest").agg(F.max("id").alias("holder"), F.min("id").alias("other"))
     holders = materialize(holders.where("other < holder").select("digest", "holder"), "page_contents")
     revisits = materialize(rows.select("id", "digest", "payload_bytes").where(F.col("payload_bytes") >= revisit_bytes).join(holders, "digest")
-                           .where("id < holder").select("id", "holder").distinct(), "revisits")
+                           .where("id < holder").select("id", "digest", "holder").distinct(), "revisits")
     # Rows without an id stay out of the join, which would put them all in one task.
     unnamed = rows.where("id is null").select("id", "url", "digest", F.lit(None).cast("long").alias("refers_to"), "payload_bytes", "payload")
-    rows = rows.where("id is not null").join(revisits, "id", "left").select("id", "url", "digest", F.col("holder").alias("refers_to"), "payload_bytes",
+    rows = rows.where("id is not null").join(revisits, ["id", "digest"], "left").select("id", "url", "digest", F.col("holder").alias("refers_to"), "payload_bytes",
                                                     F.when(F.col("holder").isNull(), F.col("payload")).alias("payload"))
     return materialize(over_batches(rows.union(unnamed), _write(folder, frame_bytes, bundle_bytes), _INDEX), "warc_index")
 
@@ -205,13 +207,15 @@ def _read(folder: str):
     return run
 
 
-def read_bundles(index: DataFrame, folder: str, frames_per_task: int = 64) -> DataFrame:
+def read_bundles(index: DataFrame, folder: str, frames_at_once: int = 16) -> DataFrame:
     """Read the records that ``index`` names back from their bundles: id, url, record_type,
     refers_to, payload_bytes and payload_digest (of the full payload), stored_digest (of the
-    payload as read) and payload (empty in revisits). Whole frames are read."""
-    frames = index.select("bundle", "frame").distinct().groupBy("bundle", (F.col("frame") / frames_per_task).cast("int").alias("_run")).agg(
+    payload as read) and payload (empty in revisits). Whole frames are read, ``frames_at_once`` of a
+    bundle together, by as many tasks as the records' bytes need."""
+    frames = index.select("bundle", "frame").distinct().groupBy("bundle", (F.col("frame") / frames_at_once).cast("int").alias("_run")).agg(
         F.sort_array(F.collect_set("frame")).alias("frames"))
-    return over_batches(frames.select("bundle", "frames"), _read(folder),
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return over_batches(frames.select("bundle", "frames").repartition(tasks), _read(folder),
                         "id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, stored_digest string, payload binary")
 
 
