@@ -16,6 +16,7 @@ CASES = [
     (streams.stream_hourly_user_activity, streams.STREAM_HOURLY_USER_ACTIVITY_SQL),
     (streams.stream_failed_login_bursts, streams.STREAM_FAILED_LOGIN_BURSTS_SQL),
     (streams.stream_new_foreign_locations, streams.STREAM_NEW_FOREIGN_LOCATIONS_SQL),
+    (streams.stream_user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
 ]
 
 

@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from trailwatch.plans import ingest, models, streams
 from trailwatch.session import fresh_folder
 from trailwatch.streaming import activity, uploads
 from trailwatch.streaming.landing import land_in_order
+from trailwatch.streaming.totals import Totals, counted
 
 
 def _silver(spark, d, work, max_files=None, groups=5):
@@ -73,7 +76,7 @@ def test_score_stream_running_figures(spark):
         land_in_order(part, "collected_at", f"{work}/landing", 2)
         activity.clean_stream(spark, f"{work}/landing", silver, f"{work}/ck/clean", max_files=1)
         activity.score_stream(spark, silver, f"{work}/scored", f"{work}/ck/s", model)
-    scored = spark.read.parquet(f"{work}/scored").toPandas()
+    scored = activity.scored_events(spark, f"{work}/scored").toPandas()
     clean = _clean(spark, d)
     assert len(scored) == clean.count()
     last = scored.sort_values("collected_at").groupby("user_id").tail(1).set_index("user_id")
@@ -84,10 +87,10 @@ def test_score_stream_running_figures(spark):
         assert r.avg_data_volume_per_user == prof.loc[u, "avg_data_volume_per_user"]
     assert ((scored.anomaly_score < 0) == (scored.anomaly_label == "Anomaly")).all()
     activity.alert_stream(spark, f"{work}/scored", f"{work}/alerts", f"{work}/ck/a")
-    alerts = spark.read.parquet(f"{work}/alerts").toPandas()
+    alerts = activity.current_alerts(spark, f"{work}/scored", f"{work}/alerts").toPandas()
     assert len(alerts) == (scored.anomaly_label == "Anomaly").sum()
     activity.alert_stream(spark, f"{work}/scored", f"{work}/alerts", f"{work}/ck/a")
-    assert spark.read.parquet(f"{work}/alerts").count() == len(alerts)
+    assert activity.current_alerts(spark, f"{work}/scored", f"{work}/alerts").count() == len(alerts)
 
 
 def test_ingest_stream_with_restart_and_late_file(spark):
@@ -126,7 +129,7 @@ def test_rows_sharing_a_collection_time_see_each_other(spark):
     activity.score_stream(spark, f"{work}/silver", f"{work}/scored", f"{work}/ck/s",
                           models.latest_forest(spark, data_dir("sf0.001")))
     got = sorted((r.collected_at, r.actions_per_user, r.avg_data_volume_per_user, r.failed_attempts_per_user)
-                 for r in spark.read.parquet(f"{work}/scored").collect())
+                 for r in activity.scored_events(spark, f"{work}/scored").collect())
     assert got == [(t0, 3, 2.0, 3)] * 3 + [(t1, 4, 4.0, 3)]
 
 
@@ -144,3 +147,72 @@ def test_late_files_and_future_events_lose_nothing(spark):
         hourly = activity.hourly_user_activity(spark, f"{work}/silver", f"{work}/hourly", f"{work}/ck/hourly")
     assert dict(hourly.dtypes)["window_start"] == "timestamp_ntz"
     assert sorted((r.user_id, r.window_start.year, r.events) for r in hourly.collect()) == [("a", 2024, 1), ("a", 2031, 1), ("b", 2024, 1), ("c", 2024, 1)]
+
+
+def test_sums_of_any_number_of_batches(spark, tmp_path):
+    totals = Totals(str(tmp_path), ["k"], {"n": counted(), "low": (F.min("v"), F.min), "odd": counted(F.col("v") % 2 == 1)})
+    assert totals.current(spark) is None
+    want = {}
+    for batch in range(11):
+        rows = [(k % 3, batch * 10 + k) for k in range(batch % 4)]
+        totals.add_batch(spark.createDataFrame(rows, "k int, v int"), batch)
+        if batch == 5:  # a batch that runs again
+            totals.add_batch(spark.createDataFrame(rows, "k int, v int"), batch)
+        for k, v in rows:
+            n, low, odd = want.get(k, (0, v, 0))
+            want[k] = (n + 1, min(low, v), odd + v % 2)
+        assert {r.k: (r.n, r.low, r.odd) for r in (totals.current(spark, batch + 1).collect())} == want
+    assert {r.k: (r.n, r.low, r.odd) for r in totals.current(spark).collect()} == want
+
+
+def _made_up_files():
+    """Made-up events of three users in six files. Their collection times overlap, repeat and run
+    backwards between files; some events are delivered twice."""
+    rng = random.Random(4)
+    start = dt.datetime(2024, 3, 1, 9)
+    files = []
+    for late in (0, 30, 10, 29, 1, 0):
+        rows = []
+        for _ in range(12):
+            collected = start + dt.timedelta(hours=late, minutes=rng.randrange(0, 180, 15))
+            rows.append((rng.choice("abc"), str(collected - dt.timedelta(minutes=rng.randrange(99))), "GetObject", "r", "1.1.1.1", "berlin",
+                         float(rng.randrange(9)), rng.choice(["failed", "success"]), collected))
+        files.append(rows + (files[-1][:3] if files else []))
+    return files
+
+
+def test_late_files_change_the_scores_of_later_events(spark):
+    work = fresh_folder(spark, "late_scores")
+    model = models.latest_forest(spark, data_dir("sf0.001"))
+    received = set()
+    for number, rows in enumerate(_made_up_files()):
+        spark.createDataFrame(rows, activity.ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        activity.clean_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/ck/clean")
+        if number == 3:
+            continue  # scoring was down, and takes two files at the next start
+        activity.score_stream(spark, f"{work}/silver", f"{work}/scored", f"{work}/ck/score", model, max_files=1 if number % 2 else None)
+        activity.alert_stream(spark, f"{work}/scored", f"{work}/alerts", f"{work}/ck/alerts")
+        got = activity.scored_events(spark, f"{work}/scored").collect()
+        received = {tuple(r) for f in _made_up_files()[:number + 1] for r in f}
+        assert len(got) == len(received)
+        for r in got:
+            so_far = [e for e in received if e[0] == r.user_id and e[8] <= r.collected_at]
+            assert (r.actions_per_user, r.failed_attempts_per_user) == (len(so_far), sum(e[7] == "failed" for e in so_far))
+            assert r.avg_data_volume_per_user == sum(e[6] for e in so_far) / len(so_far)
+        alerts = activity.current_alerts(spark, f"{work}/scored", f"{work}/alerts").collect()
+        key = lambda r: (r.user_id, r.timestamp, r.data_volume_mb, r.status, r.collected_at, r.anomaly_score)
+        assert sorted(map(key, alerts)) == sorted(key(r) for r in got if r.anomaly_label == "Anomaly")
+
+
+def test_profiles_follow_every_batch(spark):
+    work = fresh_folder(spark, "profile_batches")
+    received = set()
+    assert activity.current_profiles(spark, f"{work}/profiles").count() == 0
+    for rows in _made_up_files():
+        spark.createDataFrame(rows, activity.ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        activity.clean_stream(spark, f"{work}/landing", f"{work}/silver", f"{work}/ck/clean")
+        activity.profile_stream(spark, f"{work}/silver", f"{work}/profiles", f"{work}/ck/profiles", max_files=1)
+        received |= set(rows)
+        own = {u: [r for r in received if r[0] == u] for u in {r[0] for r in received}}
+        got = activity.current_profiles(spark, f"{work}/profiles").collect()
+        assert {tuple(r) for r in got} == {(u, len(e), sum(r[6] for r in e) / len(e), sum(r[7] == "failed" for r in e)) for u, e in own.items()}

@@ -33,15 +33,3 @@ def wall_clock_text(ts: Column) -> Column:
     micros = F.date_format(ts, "SSSSSS")
     text = F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
     return F.coalesce(text, F.lit("NaT"))
-
-
-def wall_clock_instant(ts: Column) -> Column:
-    """The TIMESTAMP instant whose UTC wall clock equals a TIMESTAMP_NTZ wall clock.
-
-    Watermarks and event-time windows need an instant; building it in UTC (not the
-    session zone) keeps hour and ten-minute windows aligned to the written clock in
-    any session time zone."""
-    micros = F.second(ts).cast("bigint") * 1_000_000 + F.date_format(ts, "SSSSSS").cast("bigint")
-    seconds = micros.cast("decimal(14,0)") / F.lit(1_000_000).cast("decimal(7,0)")
-    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-                            seconds.cast("decimal(8,6)"), F.lit("UTC"))
