@@ -114,14 +114,18 @@ def feature_summary(engineered: DataFrame, features: list[str] = SUMMARY_FEATURE
         F.col("stddev").cast("double"))
 
 
+def flag_against_places(df: DataFrame, trusted_places: DataFrame) -> DataFrame:
+    """Set is_foreign_location from a table of trusted places (exact text match)."""
+    places = trusted_places.select(F.col("place").alias("location")).distinct().withColumn("_trusted", F.lit(1))
+    joined = attach_per_key(df, places, ["location"], materialize=False)
+    return joined.withColumn("is_foreign_location", F.when(F.col("_trusted") == 1, 0).otherwise(1).cast("int")).drop("_trusted")
+
+
 def location_flags(clean: DataFrame, trusted_places: DataFrame) -> DataFrame:
     """One row per distinct cleaned location with its event count and whether it is
     foreign against a table of trusted places (exact text match)."""
     counts = clean.groupBy("location").agg(F.count(F.lit(1)).cast("bigint").alias("event_count"))
-    places = trusted_places.select(F.col("place").alias("location")).distinct().withColumn("_trusted", F.lit(1))
-    joined = attach_per_key(counts, places, ["location"], materialize=False)
-    return joined.select("location", "event_count",
-                         F.when(F.col("_trusted") == 1, 0).otherwise(1).cast("int").alias("is_foreign_location"))
+    return flag_against_places(counts, trusted_places).select("location", "event_count", "is_foreign_location")
 
 
 def indicator_counts(engineered: DataFrame, countries: tuple[str, ...] = ("russia", "china"),
