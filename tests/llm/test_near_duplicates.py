@@ -1,6 +1,7 @@
 import random
 import re
 
+from trailwatch.llm import near_duplicates
 from trailwatch.llm.components import connected_components
 from trailwatch.llm.near_duplicates import near_duplicate_groups
 
@@ -45,6 +46,22 @@ def test_equals_brute_force(table):
     assert len(got) == len(rows)
 
 
+def test_a_large_group_of_varied_copies(table, monkeypatch):
+    """Copies that differ in up to four words each are often too far from one another."""
+    rng = random.Random(1)
+    rows = []
+    for k in range(200):
+        text = [f"w{n}" for n in range(120)]
+        for _ in range(rng.randrange(5)):
+            text[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        rows.append((k, " ".join(text)))
+    compared, linked = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *rest: (compared.append(pairs.count()), linked(pairs, *rest))[1])
+    got = near_duplicate_groups(table("doc_id long, text string", rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+    assert sum(compared) < 6 * len(rows)
+
+
 def test_rows_without_an_id_and_empty_tables(table):
     got = near_duplicate_groups(table("doc_id long, text string", [(None, "a b"), (3, "a b"), (3, "a b"), (5, "A b")]))
     assert sorted((r.doc_id or 0, r.component_id) for r in got.collect() if r.doc_id) == [(3, 3), (3, 3), (5, 3)]

@@ -16,8 +16,6 @@ the distance never exceeds the true difference), then an exact comparison of the
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +31,6 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SIGNATURES = 36
 SKETCH_BITS = 1024
-CENTRES = 8
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -104,12 +101,16 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _distance(a: str, b: str) -> Column:
+    """Hamming distance of two sketches (column sketch of ``a`` and ``b``)."""
+    return sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64))
+
+
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches allow two sets (columns n and sketch of ``a`` and ``b``) to
     overlap enough."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    distance = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (distance * (100 + percent) <= (n + m) * (100 - percent))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_distance(a, b) * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -128,16 +129,22 @@ def _open_keys(keys: DataFrame, components: DataFrame) -> tuple[DataFrame, DataF
     return placed, placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
 
 
-def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Candidate pairs of the sets that share a signature with one of them, drawn anew each
-    ``turn``, and are in another component than it. A group of near copies has CENTRES of them."""
+def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """A candidate pair for each set that shares a signature with a central one of another component.
+
+    Of the sets with one signature, that is central which shares signatures with most others: near
+    copies are closer to the text they vary than to one another. A set that has several central
+    ones nearby is paired with the nearest."""
     placed, apart = _open_keys(keys, components)
     placed = materialize(placed.join(apart, "key"), "open_sets")
-    drawn = F.xxhash64(F.lit(turn), F.pmod("key", F.lit(CENTRES)), "id")
-    centres = placed.groupBy("key").agg(F.min_by(F.struct(F.col("id").alias("b"), F.col("component").alias("other")), drawn).alias("centre")).select("key", "centre.*")
-    pairs = placed.join(centres, "key").where("component <> other").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-    return (pairs.join(sets.alias("l"), F.col("a") == F.col("l.id")).join(sets.alias("r"), F.col("b") == F.col("r.id"))
-            .where(_may_be_similar("l", "r", percent)).select("a", "b"))
+    shared = placed.join(placed.groupBy("key").agg(F.count("*").alias("size")), "key").groupBy("id").agg(F.sum("size").alias("shared"))
+    central = F.max_by(F.struct(F.col("id").alias("b"), F.col("component").alias("other")), F.struct("shared", "id"))
+    centres = placed.join(shared, "id").groupBy("key").agg(central.alias("centre")).select("key", "centre.*")
+    pairs = placed.join(centres, "key").where("component <> other").select(F.col("id").alias("a"), "b").distinct()
+    near = (pairs.join(sets.alias("l"), F.col("a") == F.col("l.id")).join(sets.alias("r"), F.col("b") == F.col("r.id"))
+            .where(_may_be_similar("l", "r", percent)))
+    nearest = near.groupBy("a").agg(F.min_by("b", F.struct(_distance("l", "r"), F.col("b"))).alias("b"))
+    return nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _across_components(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -176,12 +183,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
              .where(_may_be_similar("l", "r", percent)).select("a", "b"))
     links = _linked(stars, texts, shingle_words, percent)
     components = connected_components(links)
-    # Near copies may be too far from that one and still be linked through others. Comparing them
-    # with a few drawn ones joins most, at a cost in step with their number.
-    for turn in count():
-        more = _linked(_with_centres(keys.select("key", "id"), sketched, components, percent, turn), texts, shingle_words, percent)
-        if more.isEmpty():
-            break
+    # Near copies may be too far from that one and still be linked through others. Comparing each
+    # with one central set joins most, at a cost in step with their number.
+    while not (more := _linked(_with_centres(keys.select("key", "id"), sketched, components, percent), texts, shingle_words, percent)).isEmpty():
         links = links.union(more)
         components = connected_components(links)
     # Then compare all that share a signature and are still apart.
