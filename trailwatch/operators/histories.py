@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwatch.operators.features import EXACT_SUM
+from trailwatch.operators.joins import attach_per_key
 from trailwatch.operators.lineage import materialize
 
 UNKNOWN = "unknown"
@@ -27,24 +28,65 @@ def _span(minutes: int) -> Column:
     return F.make_dt_interval(mins=F.lit(minutes))
 
 
+def _slots_in_sessions(clean: DataFrame, gap_minutes: int, *sums: Column) -> DataFrame:
+    """Each user's slots of ``gap_minutes`` that have events, with their first and last event time, the
+    ``sums`` and the number of the session they belong to."""
+    slots = clean.groupBy("user_id", _slot(gap_minutes).alias("slot")).agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), *sums)
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.coalesce(F.col("start") - F.lag("end").over(in_order) <= _span(gap_minutes), F.lit(False))
+    return slots.withColumn("opens", (~continues).cast("long")).withColumn("session", F.sum("opens").over(in_order))
+
+
 def user_sessions(clean: DataFrame, gap_minutes: int = 30, large_mb: float = 500.0) -> DataFrame:
     """Sessions of each user: a pause of more than ``gap_minutes`` ends one. ``is_large`` marks
     those that moved more than ``large_mb``.
 
     Events of one slot are never more than the gap apart, so they are added up before the
     slots are joined to sessions."""
-    slots = clean.groupBy("user_id", _slot(gap_minutes).alias("slot")).agg(
-        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("status") == "failed").alias("failed"), F.sum(F.col("data_volume_mb").try_cast(EXACT_SUM)).alias("volume"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.coalesce(F.col("start") - F.lag("end").over(in_order) <= _span(gap_minutes), F.lit(False))
-    numbered = slots.withColumn("opens", (~continues).cast("long")).withColumn("session", F.sum("opens").over(in_order))
+    numbered = _slots_in_sessions(
+        clean, gap_minutes, F.count(F.lit(1)).alias("events"), F.count_if(F.col("status") == "failed").alias("failed"),
+        F.sum(F.col("data_volume_mb").try_cast(EXACT_SUM)).alias("volume"))
     sessions = numbered.groupBy("user_id", "session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events"),
         F.sum("failed").alias("failed_events"), F.coalesce(F.sum("volume").cast("double"), F.lit(0.0)).alias("volume_mb"))
     return sessions.drop("session").withColumn("is_large", F.round("volume_mb", 6) > large_mb)
 
 
+def unusual_action_sequences(clean: DataFrame, gap_minutes: int = 30, weight: float = 10.0) -> DataFrame:
+    """How unusual the order of actions in each session is for its user.
+
+    An event and the next one in its session are a step between their actions. A step's probability
+    comes from the user's own steps, with those of all users counting as ``weight`` more of them.
+    ``surprise`` is the mean of its negative logarithm (base 2), ``rarest_from`` and ``rarest_to`` the least
+    likely step. Sessions of one event have no row. Events are put in order within each slot; a slot's
+    last event only needs the first of the next slot, so a session of any length is spread over tasks."""
+    moment = F.struct("timestamp", "action")
+    slots = _slots_in_sessions(clean, gap_minutes, F.min(moment).alias("first"))
+    per_user, per_session = Window.partitionBy("user_id").orderBy("slot"), Window.partitionBy("user_id", "session")
+    following = F.lead(F.struct("session", "first")).over(per_user)
+    slots = slots.select("user_id", "slot", F.min("start").over(per_session).alias("session_start"),
+                         F.when(following["session"] == F.col("session"), following["first"]).alias("after"))
+    in_slot = Window.partitionBy("user_id", "slot").orderBy("timestamp", "action")
+    steps = clean.select("user_id", _slot(gap_minutes).alias("slot"), "timestamp", "action").withColumn("next", F.lead(moment).over(in_slot))
+    steps = steps.join(slots, ["user_id", "slot"]).withColumn("next", F.coalesce("next", "after")).where("next is not null")
+    # A session's equal steps are one row from here on.
+    steps = materialize(steps.groupBy("user_id", "session_start", F.col("action").alias("rarest_from"), F.col("next.action").alias("rarest_to")).agg(
+        F.count("*").alias("n"), F.min(F.struct("timestamp", "action", "next")).alias("place")), "session_steps")
+
+    own = steps.groupBy("user_id", "rarest_from", "rarest_to").agg(F.sum("n").alias("own"))
+    total = lambda column, *keys: F.sum(column).over(Window.partitionBy(*keys))
+    everyone = own.groupBy("rarest_from", "rarest_to").agg(F.sum("own").alias("all")).withColumn("share", F.col("all") / total("all", "rarest_from"))
+    own = own.withColumn("own_from", total("own", "user_id", "rarest_from"))
+    own = attach_per_key(own, everyone.drop("all"), ["rarest_from", "rarest_to"])
+    chance = (F.col("own") + weight * F.col("share")) / (F.col("own_from") + weight)
+    steps = attach_per_key(steps, own.select("user_id", "rarest_from", "rarest_to", chance.alias("p")), ["user_id", "rarest_from", "rarest_to"])
+    lowest = F.min("p").over(Window.partitionBy("user_id", "session_start"))
+    rarest = F.min_by(F.struct("rarest_from", "rarest_to"), F.when(F.col("p") <= F.col("lowest") + 1e-9, F.col("place")))
+    found = steps.withColumn("lowest", lowest).groupBy("user_id", "session_start").agg(
+        F.sum("n").alias("steps"), (F.sum(-F.log2("p") * F.col("n")) / F.sum("n")).alias("surprise"), rarest.alias("rarest"))
+    return found.select("user_id", "session_start", "steps", "surprise", "rarest.*")
+
+
 def rapid_location_changes(clean: DataFrame, within_minutes: int = 60) -> DataFrame:
     """Users seen in two places at most ``within_minutes`` apart, one row per change.
 

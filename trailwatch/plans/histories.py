@@ -30,6 +30,28 @@ FROM s GROUP BY user_id, session
 """
 
 
+def unusual_action_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each session's order of actions is for its user."""
+    return histories.unusual_action_sequences(clean_activity_log(spark, tables_dir))
+
+
+UNUSUAL_ACTION_SEQUENCES_SQL = f"""
+WITH c AS ({CLEAN_ACTIVITY}),
+o AS (SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") <= INTERVAL 30 MINUTE
+                     THEN 0 ELSE 1 END AS opens FROM c),
+s AS (SELECT *, SUM(opens) OVER (PARTITION BY user_id ORDER BY "timestamp") AS session FROM o),
+e AS (SELECT user_id, session, action AS a, lead(action) OVER w AS b, row_number() OVER w AS place, MIN("timestamp") OVER (PARTITION BY user_id, session) AS session_start
+      FROM s WINDOW w AS (PARTITION BY user_id, session ORDER BY "timestamp", action)),
+t AS (SELECT * FROM e WHERE b IS NOT NULL),
+p AS (SELECT *, (COUNT(*) OVER (PARTITION BY user_id, a, b) + 10.0::DOUBLE * (COUNT(*) OVER (PARTITION BY a, b))::DOUBLE / COUNT(*) OVER (PARTITION BY a))
+                / (COUNT(*) OVER (PARTITION BY user_id, a) + 10.0::DOUBLE) AS p FROM t),
+m AS (SELECT *, MIN(p) OVER (PARTITION BY user_id, session) AS lowest FROM p)
+SELECT user_id, session_start, CAST(COUNT(*) AS BIGINT) AS steps, AVG(-log2(p)) AS surprise,
+       arg_min(a, place) FILTER (p <= lowest + 1e-9) AS rarest_from, arg_min(b, place) FILTER (p <= lowest + 1e-9) AS rarest_to
+FROM m GROUP BY user_id, session_start
+"""
+
+
 def rapid_location_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users seen in two different places within an hour."""
     return histories.rapid_location_changes(clean_activity_log(spark, tables_dir))
