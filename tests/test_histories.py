@@ -35,6 +35,21 @@ def test_sessions_end_after_more_than_the_gap(spark):
     assert [(r.events, r.failed_events, r.volume_mb, r.is_large) for r in found] == [(2, 2, 500.0, False), (1, 1, 250.0, False), (3, 3, 750.0, True)]
 
 
+def test_shifts_are_found_and_single_peaks_are_not(spark):
+    """Made-up daily volumes: one user moves more from day 40 on, one has a single extreme day."""
+    def days(user, volumes):
+        return [(user, 1440 * day, "oslo", v, "success", "x") for day, v in enumerate(volumes)]
+
+    wave = [10.0 + day * 7 % 5 for day in range(60)]
+    peak = [v + (5000.0 if day == 30 else 0) for day, v in enumerate(wave)]
+    higher = [v + (5000.0 * 9 if day == 30 else 0) for day, v in enumerate(wave)]
+    rows = days("shift", [v + (4 if day >= 40 else 0) for day, v in enumerate(wave)]) + days("peak", peak) + days("higher", higher) + days("once", [1.0])
+    found = {r.user_id: r for r in operators.lasting_volume_shifts(_events(spark, rows)).collect()}
+    assert set(found) == {"shift", "peak", "higher"}
+    assert found["shift"].is_lasting and found["shift"].shift_date == dt.date(2024, 2, 10) and found["shift"].median_after > found["shift"].median_before
+    assert not found["peak"].is_lasting and found["peak"].balance == found["higher"].balance
+
+
 def test_places_an_hour_apart_count(spark):
     events = _events(spark, [("a", m, place, 1.0, "success", "x") for m, place in [(59, "oslo"), (119, "pune"), (119, "rome"), (179.5, "oslo")]])
     found = operators.rapid_location_changes(events).orderBy("to_time", "to_location").collect()

@@ -87,6 +87,30 @@ def unusual_action_sequences(clean: DataFrame, gap_minutes: int = 30, weight: fl
     return found.select("user_id", "session_start", "steps", "surprise", "rarest.*")
 
 
+def lasting_volume_shifts(clean: DataFrame, most_chance: float = 0.01) -> DataFrame:
+    """When each user began to move lastingly more or less data a day (Pettitt's change-point test).
+
+    Every day but the first may start a new level. Its ``balance`` counts the pairs of an earlier and a
+    later day in which the later one moved more, less those in which it moved less, so one extreme
+    day weighs no more than any other. The day with the largest balance is kept, with the median
+    volumes before and after and the ``chance`` of such a balance without a shift. Pairs are never
+    formed: the balance is a running sum of how many of the user's days are above and below each.
+    A user has at most one row per day of the log here, whatever the number of events."""
+    volume = F.round(F.coalesce(F.sum(F.col("data_volume_mb").try_cast(EXACT_SUM)), F.lit(0)).cast("double"), 6)
+    days = materialize(clean.groupBy("user_id", F.to_date("timestamp").alias("day")).agg(volume.alias("volume")), "daily_volumes")
+    user, same, in_order = Window.partitionBy("user_id"), Window.partitionBy("user_id", "volume"), Window.partitionBy("user_id").orderBy("day")
+    ranked = days.withColumns({"days": F.count("*").over(user), "below": F.rank().over(user.orderBy("volume")).cast("long") - 1, "equal": F.count("*").over(same)})
+    lead = F.col("days") - F.col("equal") - 2 * F.col("below")
+    splits = ranked.withColumn("balance", F.sum(lead).over(in_order.rowsBetween(Window.unboundedPreceding, -1))).where("balance is not null")
+    best = splits.groupBy("user_id", "days").agg(F.max_by(F.struct("day", "balance"), F.struct(F.abs("balance"), -F.unix_date("day"))).alias("best"))
+    best = best.select("user_id", "days", F.col("best.day").alias("shift_date"), "best.balance")
+    n = F.col("days").cast("double")
+    chance = F.least(F.lit(1.0), 2 * F.exp(-6 * F.pow("balance", F.lit(2)) / (n * n * n + n * n)))
+    of_side = lambda later: F.median(F.when((F.col("day") >= F.col("shift_date")) == later, F.col("volume")))
+    medians = days.join(best, "user_id").groupBy(*best.columns).agg(of_side(False).alias("median_before"), of_side(True).alias("median_after"))
+    return medians.withColumn("chance", chance).withColumn("is_lasting", F.col("chance") <= most_chance)
+
+
 def rapid_location_changes(clean: DataFrame, within_minutes: int = 60) -> DataFrame:
     """Users seen in two places at most ``within_minutes`` apart, one row per change.
 

@@ -52,6 +52,24 @@ FROM m GROUP BY user_id, session_start
 """
 
 
+def lasting_volume_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each user began to move lastingly more or less data a day."""
+    return histories.lasting_volume_shifts(clean_activity_log(spark, tables_dir))
+
+
+LASTING_VOLUME_SHIFTS_SQL = f"""
+WITH d AS (SELECT user_id, CAST("timestamp" AS DATE) AS day, round(CAST(SUM(CAST(data_volume_mb AS DECIMAL(38,9))) AS DOUBLE), 6) AS v
+           FROM ({CLEAN_ACTIVITY}) GROUP BY 1, 2),
+b AS (SELECT s.user_id, s.day, CAST(SUM(sign(y.v - x.v)) AS BIGINT) AS balance
+      FROM d s JOIN d x ON x.user_id = s.user_id AND x.day < s.day JOIN d y ON y.user_id = s.user_id AND y.day >= s.day GROUP BY 1, 2),
+k AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY abs(balance) DESC, day) = 1),
+m AS (SELECT user_id, CAST(COUNT(*) AS BIGINT) AS days, k.day AS shift_date, balance, median(v) FILTER (d.day < k.day) AS median_before,
+             median(v) FILTER (d.day >= k.day) AS median_after FROM d JOIN k USING (user_id) GROUP BY user_id, k.day, balance),
+c AS (SELECT *, least(1.0::DOUBLE, 2 * exp(-6.0::DOUBLE * balance * balance / (days * days * days + days * days))) AS chance FROM m)
+SELECT *, chance <= 0.01 AS is_lasting FROM c
+"""
+
+
 def rapid_location_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users seen in two different places within an hour."""
     return histories.rapid_location_changes(clean_activity_log(spark, tables_dir))
