@@ -17,7 +17,7 @@ from trailwatch.operators.lineage import materialize
 UNKNOWN = "unknown"
 
 
-def _slot(minutes: int) -> Column:
+def time_slot(minutes: int) -> Column:
     """Number of the stretch of so many minutes that an event falls into."""
     at = F.col("timestamp")
     minute = F.unix_date(at.cast("date")).cast("long") * 1440 + F.hour(at) * 60 + F.minute(at)
@@ -28,11 +28,11 @@ def _span(minutes: int) -> Column:
     return F.make_dt_interval(mins=F.lit(minutes))
 
 
-def _slots_in_sessions(clean: DataFrame, gap_minutes: int, *sums: Column) -> DataFrame:
+def slots_in_sessions(clean: DataFrame, gap_minutes: int, *sums: Column, key: str = "user_id") -> DataFrame:
     """Each user's slots of ``gap_minutes`` that have events, with their first and last event time, the
-    ``sums`` and the number of the session they belong to."""
-    slots = clean.groupBy("user_id", _slot(gap_minutes).alias("slot")).agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), *sums)
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+    ``sums`` and the number of the session they belong to. ``key`` may name another column than the user's."""
+    slots = clean.groupBy(key, time_slot(gap_minutes).alias("slot")).agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), *sums)
+    in_order = Window.partitionBy(key).orderBy("slot")
     continues = F.coalesce(F.col("start") - F.lag("end").over(in_order) <= _span(gap_minutes), F.lit(False))
     return slots.withColumn("opens", (~continues).cast("long")).withColumn("session", F.sum("opens").over(in_order))
 
@@ -43,7 +43,7 @@ def user_sessions(clean: DataFrame, gap_minutes: int = 30, large_mb: float = 500
 
     Events of one slot are never more than the gap apart, so they are added up before the
     slots are joined to sessions."""
-    numbered = _slots_in_sessions(
+    numbered = slots_in_sessions(
         clean, gap_minutes, F.count(F.lit(1)).alias("events"), F.count_if(F.col("status") == "failed").alias("failed"),
         F.sum(F.col("data_volume_mb").try_cast(EXACT_SUM)).alias("volume"))
     sessions = numbered.groupBy("user_id", "session").agg(
@@ -61,13 +61,13 @@ def unusual_action_sequences(clean: DataFrame, gap_minutes: int = 30, weight: fl
     likely step. Sessions of one event have no row. Events are put in order within each slot; a slot's
     last event only needs the first of the next slot, so a session of any length is spread over tasks."""
     moment = F.struct("timestamp", "action")
-    slots = _slots_in_sessions(clean, gap_minutes, F.min(moment).alias("first"))
+    slots = slots_in_sessions(clean, gap_minutes, F.min(moment).alias("first"))
     per_user, per_session = Window.partitionBy("user_id").orderBy("slot"), Window.partitionBy("user_id", "session")
     following = F.lead(F.struct("session", "first")).over(per_user)
     slots = slots.select("user_id", "slot", F.min("start").over(per_session).alias("session_start"),
                          F.when(following["session"] == F.col("session"), following["first"]).alias("after"))
     in_slot = Window.partitionBy("user_id", "slot").orderBy("timestamp", "action")
-    steps = clean.select("user_id", _slot(gap_minutes).alias("slot"), "timestamp", "action").withColumn("next", F.lead(moment).over(in_slot))
+    steps = clean.select("user_id", time_slot(gap_minutes).alias("slot"), "timestamp", "action").withColumn("next", F.lead(moment).over(in_slot))
     steps = steps.join(slots, ["user_id", "slot"]).withColumn("next", F.coalesce("next", "after")).where("next is not null")
     # A session's equal steps are one row from here on.
     steps = materialize(steps.groupBy("user_id", "session_start", F.col("action").alias("rarest_from"), F.col("next.action").alias("rarest_to")).agg(
@@ -117,7 +117,7 @@ def rapid_location_changes(clean: DataFrame, within_minutes: int = 60) -> DataFr
     Only the last event of the slot before can be close enough to the first of a slot, so each
     slot is searched by itself with that one event added."""
     seen = clean.where((F.col("user_id") != UNKNOWN) & (F.col("location") != UNKNOWN))
-    seen = materialize(seen.select("user_id", "timestamp", "location", _slot(within_minutes).alias("slot")).distinct(), "places_seen")
+    seen = materialize(seen.select("user_id", "timestamp", "location", time_slot(within_minutes).alias("slot")).distinct(), "places_seen")
     last = seen.groupBy("user_id", "slot").agg(F.max(F.struct("timestamp", "location")).alias("last"))
     carried = last.select("user_id", "last.timestamp", "last.location", (F.col("slot") + 1).alias("slot"), F.lit(True).alias("carried"))
     in_order = Window.partitionBy("user_id", "slot").orderBy("timestamp", "location")
