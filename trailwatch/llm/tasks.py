@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,26 +34,43 @@ def bounded_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     return df if total <= rows else df.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < int((1 << 30) * rows / total))
 
 
-def _add_up(batches: Batches) -> Batches:
-    sums: dict[str, np.ndarray] = {}
-    for batch in batches:
-        for key, values in zip(batch["key"].to_pylist(), batch["sums"]):
-            values = np.frombuffer(values.as_buffer(), np.int64)
-            if key in sums:
-                sums[key] += values
-            else:
-                sums[key] = values.copy()
-    for key, values in sums.items():
-        yield pa.RecordBatch.from_pydict({"key": [key], "sums": [values.tobytes()]})
+def packed(values: np.ndarray) -> bytes:
+    """An int64 array, compressed: large tables of mostly small counts shrink to a tenth."""
+    return zstandard.compress(values.astype(np.int64).tobytes(), 1)
 
 
-def summed(partial: DataFrame, ways: int = 16) -> dict[str, np.ndarray]:
-    """Add int64 arrays (column ``sums``, as bytes) by ``key``.
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int64)
+
+
+def _add_up(read: Callable, write: Callable) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for key, values in zip(batch["key"].to_pylist(), batch["sums"]):
+                values = read(values.as_buffer())
+                if key in sums:
+                    sums[key] += values
+                else:
+                    sums[key] = values.copy()
+        for key, values in sums.items():
+            yield pa.RecordBatch.from_pydict({"key": [key], "sums": [write(values)]})
+
+    return run
+
+
+def _plain(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.int64)
+
+
+def summed(partial: DataFrame, ways: int = 16, is_packed: bool = False) -> dict[str, np.ndarray]:
+    """Add int64 arrays (column ``sums``, as bytes or ``packed``) by ``key``.
 
     Tasks stream over the arrays and hold one sum per key, first split ``ways`` ways, so a
     key with any number of arrays needs no more memory. Only one array per key reaches the
     driver: callers bound the number of keys and the length of the arrays."""
+    read, write = (unpacked, packed) if is_packed else (_plain, np.ndarray.tobytes)
     spread = partial.withColumn("_way", F.spark_partition_id() % ways)
-    once = over_batches(spread.repartition("key", "_way").select("key", "sums"), _add_up, "key string, sums binary")
-    twice = over_batches(once.repartition("key"), _add_up, "key string, sums binary")
-    return {row["key"]: np.frombuffer(row["sums"], np.int64) for row in twice.collect()}
+    once = over_batches(spread.repartition("key", "_way").select("key", "sums"), _add_up(read, write), "key string, sums binary")
+    twice = over_batches(once.repartition("key"), _add_up(read, write), "key string, sums binary")
+    return {row["key"]: read(row["sums"]) for row in twice.collect()}
