@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -136,3 +137,18 @@ def test_rescore_uses_model_offset(spark):
     res = models.rescore_with_latest_model(spark, d).toPandas().set_index("row_id")
     assert np.allclose(res.new_score, raw.raw_score.reindex(res.index) - model.offset, rtol=0, atol=1e-15)
     assert (res.changed == (res.old_label != res.new_label)).all()
+
+
+def test_walk_takes_some_rows_at_a_time():
+    """Many rows need little more memory than their own, and get the same lengths as one by one."""
+    arrays = {"feat": np.full((100, 8), -1, np.int32), "thr": np.zeros((100, 8)), "leaf": np.zeros((100, 8)), "max_depth": 2}
+    arrays["feat"][:, 1], arrays["feat"][::2, 2] = 0, 1
+    arrays["leaf"][:, 2:4], arrays["leaf"][::2, 4:6] = [1.5, 1.0], [2.0, 3.0]
+    x = np.random.default_rng(3).normal(size=(20_000, 2))
+    x[5] = np.nan
+    tracemalloc.start()
+    found = forest_ops.mean_path_lengths(x, arrays)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    left = np.where(x[:, 1] <= 0, 2.0, 3.0)
+    assert np.allclose(found, np.where(x[:, 0] <= 0, (left + 1.5) / 2, 1.0)) and peak < 4_000_000
