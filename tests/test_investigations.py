@@ -114,3 +114,22 @@ def test_accesses_added_at_random_are_less_familiar(spark):
     unusual = [r.familiarity for r in scores if (r.user_id, r.resource) in set(added)]
     usual = [r.familiarity for r in scores if (r.user_id, r.resource) not in set(added)]
     assert len(unusual) > 30 and sum(a < b for a in unusual for b in usual) >= 0.9 * len(unusual) * len(usual)
+
+
+def test_accounts_that_seldom_meet_are_not_compared(spark, monkeypatch):
+    """Made-up accounts of one office: each pair meets now and then, only the two scripts keep in step."""
+    rng = random.Random(9)
+    traces = {f"office{k}": rng.sample(range(400), 40) for k in range(40)}
+    traces["script1"] = list(range(40))
+    traces["script2"] = traces["script1"][:36] + [500]
+    rows = [(u, "10.9.9.9", START + dt.timedelta(minutes=10 * slot)) for u, own in traces.items() for slot in own]
+    stored = {}
+
+    def store(df, name="stored"):
+        stored[name] = df.localCheckpoint()
+        return stored[name]
+
+    monkeypatch.setattr(cases, "materialize", store)
+    found = cases.lockstep_accounts(spark.createDataFrame(rows, "user_id string, ip_address string, timestamp timestamp_ntz")).collect()
+    assert sorted(r.user_id for r in found) == ["script1", "script2"]
+    assert stored["account_pairs"].count() < 20

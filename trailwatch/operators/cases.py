@@ -56,7 +56,8 @@ def lockstep_accounts(clean: DataFrame, least_shared: int = 10, slot_minutes: in
     No pair is missed, and few others are compared. Accounts with equal traces count as one until the
     end. Of the rest, two in lockstep must share one of their rarest traces: with ``s`` traces that others
     have too, of which ``k`` must be shared, one of the ``s - k + 1`` rarest. So a busy address matters
-    only to accounts that have nothing else."""
+    only to accounts that have nothing else. How many of these two accounts share bounds what they can
+    share in all; only pairs within reach of the limit have all their traces compared."""
     trace = ["ip_address", "slot"]
     known = clean.where((F.col("user_id") != UNKNOWN) & (F.col("ip_address") != UNKNOWN))
     traces = materialize(known.select("user_id", "ip_address", time_slot(slot_minutes).alias("slot")).distinct(), "account_traces")
@@ -70,11 +71,15 @@ def lockstep_accounts(clean: DataFrame, least_shared: int = 10, slot_minutes: in
     by_rarity = Window.partitionBy("user_id").orderBy("holders", *trace)
     shared = shared.withColumns({"place": F.row_number().over(by_rarity), "size": F.count("*").over(Window.partitionBy("user_id"))})
     shared = materialize(shared.withColumn("left", F.col("size") - F.col("place") + 1), "shared_traces")
-    rarest = shared.where(F.col("left") >= F.greatest(F.lit(least_shared), F.ceil(F.col("traces") / 2)))
-    one, two = (rarest.select(*trace, *(F.col(c).alias(f"{c}_{k}") for c in ("user_id", "traces", "left"))) for k in (1, 2))
+    needed = F.greatest(F.lit(least_shared), F.ceil(F.col("traces") / 2))
+    rarest = shared.withColumn("needed", needed).where("left >= needed")
+    one, two = (rarest.select(*trace, *(F.col(c).alias(f"{c}_{k}") for c in ("user_id", "traces", "left", "needed"))) for k in (1, 2))
     enough = lambda n: (n >= least_shared) & (3 * n >= F.col("traces_1") + F.col("traces_2"))
-    pairs = one.join(two, trace).where((F.col("user_id_1") < F.col("user_id_2")) & enough(F.least("left_1", "left_2")))
-    pairs = materialize(pairs.select("user_id_1", "user_id_2", "traces_1", "traces_2").distinct(), "account_pairs")
+    met = one.join(two, trace).where(F.col("user_id_1") < F.col("user_id_2")).groupBy("user_id_1", "user_id_2", "traces_1", "traces_2").agg(
+        F.count("*").alias("met"), F.min(F.least("left_1", "left_2")).alias("left"), F.max(F.greatest("needed_1", "needed_2")).alias("needed"))
+    # Whatever else two accounts share comes after the last trace they met in, and after the rarest of one of them.
+    pairs = met.where(enough(F.col("met") - 1 + F.least("left", "needed")))
+    pairs = materialize(pairs.select("user_id_1", "user_id_2", "traces_1", "traces_2"), "account_pairs")
     own, others = (shared.select(F.col("user_id").alias(f"user_id_{k}"), *trace) for k in (1, 2))
     common = pairs.join(own, "user_id_1").join(others, ["user_id_2", *trace]).groupBy(*pairs.columns).agg(F.count("*").alias("common"))
     components = connected_components(common.where(enough(F.col("common"))).select("user_id_1", "user_id_2"))
