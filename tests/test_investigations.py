@@ -133,3 +133,9 @@ def test_accounts_that_seldom_meet_are_not_compared(spark, monkeypatch):
     found = cases.lockstep_accounts(spark.createDataFrame(rows, "user_id string, ip_address string, timestamp timestamp_ntz")).collect()
     assert sorted(r.user_id for r in found) == ["script1", "script2"]
     assert stored["account_pairs"].count() < 20
+
+
+def test_familiarity_needs_no_python_worker(spark, capsys):
+    events = spark.createDataFrame([("ann", "a"), ("ann", "b"), ("bo", "a"), ("bo", "c")], "user_id string, resource string")
+    access.resource_familiarity(events).explain()
+    assert "Python" not in capsys.readouterr().out

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from trailwatch.operators.cases import NOBODY
 from trailwatch.operators.histories import UNKNOWN
@@ -62,11 +60,11 @@ def _with_grants(gained: DataFrame, granted: DataFrame, grants: Sequence[str]) -
     return found.select("user_id", "action", "gained_at", "refused_at", used.alias("used_grant"))
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _direction_of_rest(total: pd.Series, part: pd.Series) -> pd.Series:
-    """``total`` less ``part``, at length one (or zero if nothing is left)."""
-    rest = np.stack(total) - np.stack(part)
-    return pd.Series(list(rest / np.maximum(np.linalg.norm(rest, axis=1, keepdims=True), 1e-9)))
+def _with_others(pairs: DataFrame) -> DataFrame:
+    """Add ``others``: ``interests`` less ``direction``, at length one (or zero if nothing is left)."""
+    rest = pairs.withColumn("rest", array_to_vector(F.zip_with("interests", "direction", lambda x, y: x - y)))
+    scaled = Normalizer(p=2.0, inputCol="rest", outputCol="scaled").transform(rest)
+    return scaled.withColumn("others", vector_to_array("scaled")).drop("rest", "scaled")
 
 
 def resource_familiarity(clean: DataFrame, width: int = 128) -> DataFrame:
@@ -85,7 +83,7 @@ def resource_familiarity(clean: DataFrame, width: int = 128) -> DataFrame:
     pairs = pairs.withColumn("direction", F.transform(F.sequence(F.lit(1), F.lit(width)), sign))
     total = lambda c: vector_to_array(Summarizer.sum(array_to_vector(F.col(c))))
     users = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("resources"), total("direction").alias("interests")), "user_interests")
-    pairs = pairs.join(users, "user_id").withColumn("others", _direction_of_rest("interests", "direction"))
+    pairs = _with_others(pairs.join(users, "user_id"))
     resources = materialize(pairs.groupBy("resource").agg((F.count("*") - 1).alias("other_users"), total("others").alias("audience")), "resource_audiences")
     products = F.zip_with("others", "audience", lambda x, y: x * y)
     # The user's own part of the audience has length one.
