@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from trailwatch.llm.context_mixing import MixingModel, document_likelihood, score_texts
 from trailwatch.llm.running_text import END_HASH, RunningTextModel, Tokens, count_bits, numbered, table_slots
-from trailwatch.llm.tasks import unpacked
+from trailwatch.llm.tasks import mean_weights, unpacked
 from trailwatch.llm.word_arrays import words_by_slice
 from trailwatch.tables import load
 
@@ -81,7 +81,7 @@ def test_order_of_words_counts(table):
     assert all(math.isclose(got[1000 + k].base_score, got[2000 + k].base_score) for k in range(100))
 
 
-def _running_model(texts):
+def _running_model(texts, ready=True):
     column = pa.array(texts)
     hashes = np.concatenate([np.append(w.hashes, np.full(high - low, END_HASH, np.uint64)) for low, high, w in words_by_slice(column, fold_case=True)])
     words, counts = np.unique(hashes, return_counts=True)
@@ -89,7 +89,8 @@ def _running_model(texts):
     batch = pa.RecordBatch.from_pydict({"text": column})
     sums = {b["key"][0].as_py(): unpacked(b["sums"][0].as_py()) for b in count_bits(numbers, slots)(iter([batch]))}
     model = RunningTextModel(numbers, slots, sums)
-    model.learn(column)
+    if ready:
+        model.learn(column)
     return model
 
 
@@ -117,3 +118,19 @@ def test_texts_scored_together_or_alone():
     texts = [" ".join(f"w{rng.randrange(40)}" for _ in range(rng.choice([0, 1, 63, 64, 700]))) for _ in range(50)]
     model = _running_model(texts)
     assert np.allclose(_log10(model, texts), [_log10(model, [t])[0] for t in texts], rtol=1e-4)
+
+
+def test_every_learned_text_shapes_the_first_weights():
+    """Made-up texts: far more than one task holds. Each task learns from all of its own, long ones too."""
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(50)}" for _ in range(rng.choice([5, 40, 9000]))) for _ in range(130)]
+    model = _running_model(texts, ready=False)
+    tokens = sum(len(t.split()) + 1 for t in texts)
+    rows = [r for half in (texts[:70], texts[70:]) for b in model.refine(iter([pa.RecordBatch.from_pydict({"text": half})])) for r in b.to_pylist()]
+    assert sum(r["size"] for r in rows) == tokens and len(rows) == 2
+    one, two = (np.frombuffer(r["weights"]).reshape(model.weights.shape) for r in rows)
+    assert np.allclose(mean_weights(rows, model.weights), (one * rows[0]["size"] + two * rows[1]["size"]) / tokens)
+    words = pa.array([b"", b"some", b"words", b"x" * 30_000], pa.binary())
+    spelled = [r for b in MixingModel({}).refine(iter([pa.RecordBatch.from_pydict({"word": words})])) for r in b.to_pylist()]
+    # Eight bits for each letter and end; the long word is coded in three pieces.
+    assert spelled[0]["size"] == 8 * (1 + 5 + 6 + 30_000 + 3)

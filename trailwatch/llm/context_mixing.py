@@ -5,8 +5,9 @@ Running text is coded as bits of word numbers, predicted from the words before (
 letters. Each predictor has seen the corpus through one context (the last one, two or three
 bytes, or the whole word so far), hashed into a table of how often a zero or a one followed. A
 logistic mixer adds up their log-odds with weights that a gate picks by how much the longest
-context has seen. The weights are learned online, word after word, from counts that leave out the
-occurrence at hand, so that a context seen once can't predict itself.
+context has seen. The weights are learned online from all learned words, from counts that leave out the
+occurrence at hand, so that a context seen once can't predict itself. Tasks learn apart from each
+other, and the mean of their weights is used.
 
 Each distinct word counts once here, however frequent it is, because new words resemble rare ones.
 
@@ -22,16 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.llm.running_text import END_HASH, NUMBERED_WORDS, RunningTextModel, count_bits, numbered, table_slots
-from trailwatch.llm.tasks import Batches, bounded_sample, crc32_remainder, over_batches, packed, summed
+from trailwatch.llm.tasks import Batches, CompactTables, crc32_remainder, mean_weights, over_batches, packed, summed
 from trailwatch.llm.word_arrays import column_bytes, mixed, words_by_slice
 from trailwatch.operators.lineage import materialize
 from trailwatch.tables import load
 
 CONTEXTS = ("one byte", "two bytes", "three bytes", "word so far")
-# About so many distinct words, drawn by hash, train the mixer's weights; the tables count all.
-MIXER_WORDS = 100_000
-# Longer words are left out of that sample, which bounds its size.
-MIXER_WORD_BYTES = 1_000
 _SLOTS = 1 << 20
 _PIECE_BYTES = 10_000
 # Tables travel in so many pieces, which are added up apart from each other.
@@ -40,9 +37,9 @@ _PIECES = 16
 _WAYS = 2
 _GATES = np.array([1, 3, 10, 100])
 _RATE, _PASSES = 0.3, 3
+# The weights change after so many bits.
+_STEP_BITS = 1 << 13
 _WORD_END, _TEXT_END = 32, 10
-# About so many texts, of at most so many bytes each, give the running-text mixer its first weights.
-MIXER_TEXTS, MIXER_TEXT_BYTES = 2_000, 20_000
 # Bytes of text that a task should count at least, as each sends whole tables.
 _COUNTED_BYTES, _LEAST_COUNTING_TASKS = 64 << 20, 6
 _BATCH_WORDS = 1_000_000
@@ -103,33 +100,36 @@ def _count_bits(batches: Batches) -> Batches:
                 yield pa.RecordBatch.from_pydict({"key": [f"{name} {k}"], "sums": [packed(piece)]})
 
 
-class MixingModel:
+class MixingModel(CompactTables):
     def __init__(self, counts: dict[str, np.ndarray]):
         empty = np.zeros(2 * _SLOTS // _PIECES, np.int64)
-        self.counts = np.stack([np.concatenate([counts.get(f"{name} {k}", empty).astype(np.float32) for k in range(_PIECES)]) for name in CONTEXTS])
+        self.tables = [np.concatenate([counts.get(f"{name} {k}", empty).astype(np.float32) for k in range(_PIECES)]) for name in CONTEXTS]
         self.weights = np.full((len(_GATES) + 1, len(CONTEXTS)), 1 / len(CONTEXTS))
 
     def _odds(self, slots, bit, left_out: float = 0.0):
         """Each context's log-odds of a one, and the gate, for every bit."""
-        ones = np.stack([c[2 * s + 1] for c, s in zip(self.counts, slots)])
-        zeros = np.stack([c[2 * s] for c, s in zip(self.counts, slots)])
+        ones = np.stack([c[2 * s + 1] for c, s in zip(self.tables, slots)])
+        zeros = np.stack([c[2 * s] for c, s in zip(self.tables, slots)])
         if left_out:
             ones, zeros = np.maximum(ones - left_out * bit, 0), np.maximum(zeros - left_out * (1 - bit), 0)
         return np.log((ones + 0.3) / (zeros + 0.3)), np.searchsorted(_GATES, ones[-1] + zeros[-1], "right")
 
-    def learn(self, words: pa.Array) -> None:
-        """Refine the weights online."""
-        order = np.random.default_rng(1).permutation(len(words))
-        for _ in range(_PASSES):
-            for low in range(0, len(words), 200):
-                chosen = order[low: low + 200]
-                slots, bit, _ = _bits(words.take(pa.array(chosen)))
+    def refine(self, batches: Batches) -> Batches:
+        """A task over learned words: the weights it ends with and the number of bits behind them."""
+        weights, size = self.weights.copy(), 0
+        for batch in batches:
+            for words, _ in _parts(batch["word"]):
+                slots, bit, _ = _bits(words)
                 odds, gate = self._odds(slots, bit, 1.0)
-                p = 1 / (1 + np.exp(-(self.weights[gate].T * odds).sum(0)))
-                slope = bit - p
-                for g in np.unique(gate):
-                    at = gate == g
-                    self.weights[g] += _RATE * (odds[:, at] * slope[at]).sum(1) / (at.sum() + 20)
+                for low in [*range(0, len(bit), _STEP_BITS)] * _PASSES:
+                    own, at = odds[:, low: low + _STEP_BITS], gate[low: low + _STEP_BITS]
+                    p = 1 / (1 + np.exp(-(weights.take(at, axis=0).T * own).sum(0)))
+                    slope, seen = bit[low: low + _STEP_BITS] - p, np.bincount(at, minlength=len(weights)) + 20
+                    for k, o in enumerate(own):
+                        weights[:, k] += _RATE * np.bincount(at, o * slope, len(weights)) / seen
+                size += len(bit)
+        if size:
+            yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "size": [size]})
 
     def log10_probability(self, words: pa.Array) -> np.ndarray:
         slots, bit, word = _bits(words)
@@ -251,8 +251,7 @@ def _by_text(batches: Batches) -> Batches:
                                          ["row", "n_tokens", "n_known", "log_counts", "size", "score"])
 
 
-def score_texts(docs: DataFrame, learned_column: str, id_column: str = "doc_id", text_column: str = "text",
-                mixer_words: int = MIXER_WORDS, mixer_texts: int = MIXER_TEXTS) -> DataFrame:
+def score_texts(docs: DataFrame, learned_column: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learn from the rows marked true in ``learned_column`` and score all rows.
 
     Returns per row the id, ``n_tokens`` (words and one end), ``n_known`` (tokens that a learned
@@ -270,9 +269,8 @@ def score_texts(docs: DataFrame, learned_column: str, id_column: str = "doc_id",
     train_tokens, distinct, total = words.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum((F.length("word") + 1) * F.col("count"))).first()
 
     model = MixingModel(summed(over_batches(words.where("count > 0").select("word"), _count_bits, "key string, sums binary"), ways=_WAYS, is_packed=True))
-    short = words.where((F.col("count") > 0) & (F.length("word") <= MIXER_WORD_BYTES))
-    sample = bounded_sample(short, mixer_words, "hash").orderBy("hash").select("word").toArrow()
-    model.learn(sample["word"].combine_chunks())
+    weights = "weights binary, size long"
+    model.weights = mean_weights(over_batches(words.where("count > 0").select("word", "hash").sortWithinPartitions("hash"), model.refine, weights).collect(), model.weights)
 
     # Words seen once get no number: they teach the model how often new words come.
     frequent = words.where("count > 1").orderBy(F.desc("count"), "hash").limit(NUMBERED_WORDS).select("hash").toArrow()
@@ -282,7 +280,7 @@ def score_texts(docs: DataFrame, learned_column: str, id_column: str = "doc_id",
     tasks = max(_LEAST_COUNTING_TASKS, (total or 0) // _COUNTED_BYTES)
     running = RunningTextModel(numbers, slots, summed(over_batches(learned.select("text").coalesce(tasks), count_bits(numbers, slots), "key string, sums binary"),
                                                        ways=_WAYS, is_packed=True))
-    running.learn(bounded_sample(learned.where(F.octet_length("text") <= MIXER_TEXT_BYTES), mixer_texts, "place").orderBy("place").select("text").toArrow()["text"])
+    running.start_from(mean_weights(over_batches(learned.select("text"), running.refine, weights).collect(), running.weights))
 
     def score(batches: Batches) -> Batches:
         for batch in batches:

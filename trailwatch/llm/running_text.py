@@ -4,7 +4,7 @@ Frequent words have a number each, and a text is coded as the bits of its words'
 predictors have seen the corpus: one knows only the bits before in the same number, the others
 also the word before, or the two words before, hashed into tables of how often a zero or a one
 followed. A mixer adds up their log-odds with weights that a gate picks by how much the contexts
-have seen. The weights start from what a sample of texts taught and are refined along each text,
+have seen. The weights start from what all learned texts taught and are refined along each text,
 so a text that keeps to known phrases soon trusts the longer contexts more.
 
 Number 1 stands for any word without one; such words are spelled by another model."""
@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from trailwatch.llm.tasks import Batches, packed
+from trailwatch.llm.tasks import Batches, CompactTables, mean_weights, packed
 from trailwatch.llm.word_arrays import Words, mixed, words_by_slice
 
 #: Hash of the token that ends each text.
@@ -33,7 +33,9 @@ _COUNTED_AT_ONCE = 1 << 13
 # Gates: whether each longer context was seen at least so often.
 _SEEN = (1, 4, 20)
 _GATES = (len(_SEEN) + 1) ** 2
-_PRIOR, _RATE, _STEADINESS, _PASSES = 0.3, 0.5, 300, 3
+_PRIOR, _RATE, _STEADINESS = 0.3, 0.5, 300
+# So many texts refine the first weights side by side.
+_LEARNED_AT_ONCE = 64
 
 
 def table_slots(learned_words: int) -> int:
@@ -110,8 +112,8 @@ def _odds_and_level(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np
     return np.log((ones + prior) / (zeros + prior)), sum((zeros + ones >= least).astype(np.float32) for least in _SEEN)
 
 
-class RunningTextModel:
-    """``learn`` must run before texts are scored: it also turns the counts into log-odds."""
+class RunningTextModel(CompactTables):
+    """``start_from`` must run before texts are scored: it also turns the counts into log-odds."""
 
     def __init__(self, numbers: tuple[np.ndarray, np.ndarray], slots: int, counts: dict[str, np.ndarray]):
         self.numbers, self.slots = numbers, slots
@@ -121,14 +123,29 @@ class RunningTextModel:
             self.tables.append(np.concatenate([counts.get(f"{name} {k}", empty).astype(np.float32) for k in range(_PIECES)]).reshape(-1, 2))
         self.weights = np.tile(np.array([0.6, 0.3, 0.3], np.float32), (_GATES, 1))
 
-    def learn(self, texts: pa.Array) -> None:
-        """Refine the first weights along learned texts. Their own occurrences are left out of the
-        counts, so that a context seen once can't predict itself."""
-        for _ in range(_PASSES):
-            for _, _, words in words_by_slice(texts, fold_case=True):
-                self._mix(Tokens(words, self.numbers), self.weights, np.zeros(len(words.first) - 1, np.int64), learning=True)
+    def refine(self, batches: Batches) -> Batches:
+        """A task over learned texts: the weights it ends with and the number of words behind them.
+        Their own occurrences are left out of the counts, so that a context seen once can't predict itself."""
+        weights, size = self.weights.copy(), 0
+        for batch in batches:
+            for low in range(0, len(batch), _LEARNED_AT_ONCE):
+                for _, _, words in words_by_slice(batch["text"].slice(low, _LEARNED_AT_ONCE), fold_case=True):
+                    tokens = Tokens(words, self.numbers)
+                    self._mix(tokens, weights, np.zeros(tokens.texts, np.int64), learning=True)
+                    size += len(tokens.text)
+        if size:
+            yield pa.RecordBatch.from_pydict({"weights": [weights.astype(np.float64).tobytes()], "size": [size]})
+
+    def start_from(self, weights: np.ndarray) -> None:
+        """Score with these first weights."""
+        self.weights = weights.astype(np.float32)
         self.tables = [np.stack(_odds_and_level(*table.T), 1) for table in self.tables]
 
+    def learn(self, texts: pa.Array) -> None:
+        """Learn the first weights from texts at hand."""
+        learned = self.refine(iter([pa.RecordBatch.from_pydict({"text": texts})]))
+        self.start_from(mean_weights([row for batch in learned for row in batch.to_pylist()], self.weights))
+
     def log10_probability(self, words: Words) -> np.ndarray:
         """Of each text, without the spelling of words that have no number."""
         tokens = Tokens(words, self.numbers)

@@ -74,3 +74,20 @@ def summed(partial: DataFrame, ways: int = 16, is_packed: bool = False) -> dict[
     once = over_batches(spread.repartition("key", "_way").select("key", "sums"), _add_up(read, write), "key string, sums binary")
     twice = over_batches(once.repartition("key"), _add_up(read, write), "key string, sums binary")
     return {row["key"]: read(row["sums"]) for row in twice.collect()}
+
+
+class CompactTables:
+    """A model whose ``tables`` (arrays) are compressed on their way to tasks."""
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"tables": [(zstandard.compress(t.tobytes(), 1), t.dtype, t.shape) for t in self.tables]}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, tables=[np.frombuffer(zstandard.decompress(data), kind).reshape(shape) for data, kind, shape in state["tables"]])
+
+
+def mean_weights(learned: list, start: np.ndarray) -> np.ndarray:
+    """The mean of the weights that tasks learned, by how much each has seen; ``start`` if none has
+    seen anything. Each row has a small float64 array (``weights``, as bytes) and a ``size``."""
+    total = sum(row["size"] for row in learned)
+    return sum(np.frombuffer(row["weights"]).reshape(start.shape) * (row["size"] / total) for row in learned) if total else start
