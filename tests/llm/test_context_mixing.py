@@ -134,3 +134,20 @@ def test_every_learned_text_shapes_the_first_weights():
     spelled = [r for b in MixingModel({}).refine(iter([pa.RecordBatch.from_pydict({"word": words})])) for r in b.to_pylist()]
     # Eight bits for each letter and end; the long word is coded in three pieces.
     assert spelled[0]["size"] == 8 * (1 + 5 + 6 + 30_000 + 3)
+
+
+def test_words_whose_hashes_start_alike_keep_their_numbers():
+    hashes = np.array([5, 5 + (1 << 50), (7 << 44) + 1, (7 << 44) + 2, 0], np.uint64)
+    words = next(words_by_slice(pa.array(["a b c d e f"])))[2]
+    words.hashes[:] = np.append(hashes, np.uint64((7 << 44) + 3))
+    assert Tokens(words, numbered(hashes)).number.tolist() == [2, 3, 4, 5, 6, 1, 1]
+    assert set(Tokens(words, numbered(hashes[:0])).number.tolist()) == {1}
+
+
+def test_tables_are_read_for_many_steps_at_once(monkeypatch):
+    """A made-up text of 9,000 words: its weights change every 32 words, what the tables say does not."""
+    text = " ".join(f"w{k % 70}" for k in range(9000))
+    model, calls, bits = _running_model([text]), [], Tokens.bits
+    monkeypatch.setattr(Tokens, "bits", lambda self, *rest: (calls.append(1), bits(self, *rest))[1])
+    _log10(model, [text])
+    assert len(calls) < 10

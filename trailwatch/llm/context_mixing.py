@@ -16,13 +16,15 @@ once; the tables of distinct words and of texts are joined by word hash over the
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwatch.llm.running_text import END_HASH, NUMBERED_WORDS, RunningTextModel, count_bits, numbered, table_slots
+from trailwatch.llm.running_text import END_HASH, NUMBERED_WORDS, RunningTextModel, count_bits, distinct_counts, numbered, table_slots
 from trailwatch.llm.tasks import Batches, CompactTables, crc32_remainder, mean_weights, over_batches, packed, summed
 from trailwatch.llm.word_arrays import column_bytes, mixed, words_by_slice
 from trailwatch.operators.lineage import materialize
@@ -103,38 +105,52 @@ def _count_bits(batches: Batches) -> Batches:
 class MixingModel(CompactTables):
     def __init__(self, counts: dict[str, np.ndarray]):
         empty = np.zeros(2 * _SLOTS // _PIECES, np.int64)
-        self.tables = [np.concatenate([counts.get(f"{name} {k}", empty).astype(np.float32) for k in range(_PIECES)]) for name in CONTEXTS]
+        found = [distinct_counts(np.concatenate([counts.get(f"{name} {k}", empty) for k in range(_PIECES)])) for name in CONTEXTS]
+        self.tables, self.pairs = (list(part) for part in zip(*found))
         self.weights = np.full((len(_GATES) + 1, len(CONTEXTS)), 1 / len(CONTEXTS))
 
-    def _odds(self, slots, bit, left_out: float = 0.0):
-        """Each context's log-odds of a one, and the gate, for every bit."""
-        ones = np.stack([c[2 * s + 1] for c, s in zip(self.tables, slots)])
-        zeros = np.stack([c[2 * s] for c, s in zip(self.tables, slots)])
-        if left_out:
-            ones, zeros = np.maximum(ones - left_out * bit, 0), np.maximum(zeros - left_out * (1 - bit), 0)
-        return np.log((ones + 0.3) / (zeros + 0.3)), np.searchsorted(_GATES, ones[-1] + zeros[-1], "right")
+    def _said(self, left_out: bool = False) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Log-odds of a one, and the gate, for each pair of counts; or for each pair and the value
+        (a zero, a one) of which an occurrence is left out."""
+        said = []
+        for pairs in self.pairs:
+            if left_out:
+                pairs = np.maximum(pairs[:, None].astype(np.float64) - np.eye(2), 0).reshape(-1, 2)
+            said.append((np.log((pairs[:, 1] + 0.3) / (pairs[:, 0] + 0.3)), np.searchsorted(_GATES, pairs.sum(1), "right")))
+        return said
+
+    @cached_property
+    def said(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return self._said()
+
+    def _odds(self, slots, said, bit=None):
+        """Each context's log-odds of a one, and the gate, for every bit; ``bit`` if it is left out."""
+        found = [places[slot] for places, slot in zip(self.tables, slots)]
+        if bit is not None:
+            found = [2 * place.astype(np.int64) + bit for place in found]
+        return [odds[place] for (odds, _), place in zip(said, found)], said[-1][1][found[-1]]
 
     def refine(self, batches: Batches) -> Batches:
         """A task over learned words: the weights it ends with and the number of bits behind them."""
-        weights, size = self.weights.copy(), 0
+        columns, size, said = np.ascontiguousarray(self.weights.T), 0, self._said(left_out=True)
         for batch in batches:
             for words, _ in _parts(batch["word"]):
                 slots, bit, _ = _bits(words)
-                odds, gate = self._odds(slots, bit, 1.0)
+                odds, gate = self._odds(slots, said, bit)
                 for low in [*range(0, len(bit), _STEP_BITS)] * _PASSES:
-                    own, at = odds[:, low: low + _STEP_BITS], gate[low: low + _STEP_BITS]
-                    p = 1 / (1 + np.exp(-(weights.take(at, axis=0).T * own).sum(0)))
-                    slope, seen = bit[low: low + _STEP_BITS] - p, np.bincount(at, minlength=len(weights)) + 20
-                    for k, o in enumerate(own):
-                        weights[:, k] += _RATE * np.bincount(at, o * slope, len(weights)) / seen
+                    own, at = [o[low: low + _STEP_BITS] for o in odds], gate[low: low + _STEP_BITS]
+                    p = 1 / (1 + np.exp(-sum(w[at] * o for w, o in zip(columns, own))))
+                    slope, seen = bit[low: low + _STEP_BITS] - p, np.bincount(at, minlength=columns.shape[1]) + 20
+                    for w, o in zip(columns, own):
+                        w += _RATE * np.bincount(at, o * slope, len(w)) / seen
                 size += len(bit)
         if size:
-            yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "size": [size]})
+            yield pa.RecordBatch.from_pydict({"weights": [columns.T.tobytes()], "size": [size]})
 
     def log10_probability(self, words: pa.Array) -> np.ndarray:
         slots, bit, word = _bits(words)
-        odds, gate = self._odds(slots, bit)
-        margin = (self.weights.astype(np.float32).take(gate, axis=0).T * odds).sum(0) * (2 * bit - 1).astype(np.float32)
+        odds, gate = self._odds(slots, self.said)
+        margin = sum(w[gate] * o for w, o in zip(self.weights.astype(np.float32).T.copy(), odds)) * (2 * bit - 1).astype(np.float32)
         return np.bincount(word, -np.log1p(np.exp(-np.clip(margin, -30, 30))), len(words)) / np.log(10)
 
 

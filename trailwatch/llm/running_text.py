@@ -30,6 +30,10 @@ _PIECES = 16
 _STEP = 32
 # Words whose bits are counted at once: few enough for a processor's cache.
 _COUNTED_AT_ONCE = 1 << 13
+# Words whose bits are looked up at once, or all of one step.
+_LOOKED_UP_AT_ONCE = 1 << 11
+# Texts of like length that are scored side by side.
+_SCORED_AT_ONCE = 64
 # Gates: whether each longer context was seen at least so often.
 _SEEN = (1, 4, 20)
 _GATES = (len(_SEEN) + 1) ** 2
@@ -43,16 +47,35 @@ def table_slots(learned_words: int) -> int:
     return min(max(1 << (learned_words // 16).bit_length(), _LEAST_SLOTS), _MOST_SLOTS)
 
 
-def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers for words given by falling frequency: their sorted hashes and the number of each."""
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers for words given by falling frequency: their sorted hashes and the number of each.
+    To find most of them at once, also one number for each start of a hash, and the hash of each number."""
     order = np.argsort(hashes)
-    return hashes[order], (order + 2).astype(np.int64)
+    by_number = np.concatenate([np.zeros(2, np.uint64), hashes.astype(np.uint64)])
+    by_start = np.ones(1 << 20, np.uint16)
+    # The most frequent word of each start is written last.
+    by_start[hashes[::-1] >> np.uint64(44)] = np.arange(len(hashes) + 1, 1, -1)
+    return hashes[order], (order + 2).astype(np.int64), by_start, by_number
+
+
+def _number_bits(number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every bit of the numbers: the bits before it (after a leading one), its value, its number's
+    place; and how many bits each number has."""
+    after_first = np.frexp(number.astype(np.float64))[1].astype(np.int64) - 1
+    size = 4 + after_first
+    # A leading one, the length, then the number without its first bit.
+    code = ((16 + after_first << after_first) + number - (1 << after_first)).astype(np.int32)
+    token = np.repeat(np.arange(len(number)), size)
+    upto = np.repeat(np.cumsum(size, dtype=np.int32) - np.int32(1), size)
+    upto -= np.arange(len(token), dtype=np.int32)
+    np.right_shift(np.repeat(code, size), upto, out=upto)
+    return upto >> 1, upto & 1, token, size
 
 
 class Tokens:
     """The words of consecutive texts and an end for each, with numbers and contexts."""
 
-    def __init__(self, words: Words, numbers: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, words: Words, numbers: tuple[np.ndarray, ...]):
         sizes = words.counts() + 1
         ends = np.cumsum(sizes) - 1
         self.texts = len(sizes)
@@ -64,42 +87,46 @@ class Tokens:
         self.place = np.arange(len(hashes)) - (ends - sizes + 1)[self.text]
         before = [np.where(self.place >= k, np.roll(hashes, k), 0).astype(np.uint64) for k in (1, 2)]
         self.contexts = np.stack([mixed(before[0] + np.uint64(1)), mixed(before[0] * np.uint64(3) + mixed(before[1] + np.uint64(2)))]).astype(np.uint32)
-        known, number = numbers
-        self.number = np.ones(len(hashes), np.int64)
+        known, number, by_start, by_number = numbers
+        self.number = by_start[hashes >> np.uint64(44)].astype(np.int64)
+        others = np.flatnonzero(by_number[self.number] != hashes)
+        self.number[others] = 1
         if len(known):
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            self.number = np.where(known[at] == hashes, number[at], 1)
+            at = np.minimum(np.searchsorted(known, hashes[others]), len(known) - 1)
+            self.number[others] = np.where(known[at] == hashes[others], number[at], 1)
 
     def bits(self, chosen: np.ndarray, slots: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """For every bit of the chosen words' numbers: its slot in each table, its value, its text."""
-        number = self.number[chosen]
-        after_first = np.frexp(number.astype(np.float64))[1].astype(np.int64) - 1
-        size = 4 + after_first
-        # A leading one, the length, then the number without its first bit.
-        code = (16 + after_first << after_first) + number - (1 << after_first)
-        token = np.repeat(np.arange(len(chosen)), size)
-        after = np.cumsum(size).astype(np.int32) - 1
-        upto = code.astype(np.int32).take(token) >> (after.take(token) - np.arange(len(token), dtype=np.int32))
-        node, value = upto >> 1, upto & 1
+        """For every bit of the chosen words' numbers: its slot in each table, its value, its place in ``chosen``."""
+        node, value, token, size = _number_bits(self.number[chosen])
         spread = node.view(np.uint32) * np.uint32(0x9E3779B9)
         shift = np.uint32(33 - slots.bit_length())
-        hashed = [(((c[chosen].take(token) ^ spread) * np.uint32(0x85EBCA6B)) >> shift).astype(np.int64) for c in self.contexts]
-        return [node.astype(np.int64), *hashed], value, self.text[chosen].take(token)
+        found = [node.astype(np.int64)]
+        for context in self.contexts:
+            hashed = np.repeat(context[chosen], size)
+            hashed ^= spread
+            hashed *= np.uint32(0x85EBCA6B)
+            hashed >>= shift
+            found.append(hashed.astype(np.int64))
+        return found, value, token
 
 
-def count_bits(numbers: tuple[np.ndarray, np.ndarray], slots: int):
+def count_bits(numbers: tuple[np.ndarray, ...], slots: int):
     """Tasks over texts: how often a zero or a one followed in each slot of each table."""
 
     def run(batches: Batches) -> Batches:
-        counts = [np.zeros(2 * n, np.int32) for n in (_NODES, slots, slots)]
+        counts, occurs = [np.zeros(2 * n, np.int32) for n in (_NODES, slots, slots)], np.zeros(1 << 16, np.int64)
         for batch in batches:
             for _, _, words in words_by_slice(batch["text"], fold_case=True):
                 tokens = Tokens(words, numbers)
+                occurs += np.bincount(tokens.number, minlength=len(occurs))
                 for low in range(0, len(tokens.text), _COUNTED_AT_ONCE):
                     found, value, _ = tokens.bits(np.arange(low, min(low + _COUNTED_AT_ONCE, len(tokens.text))), slots)
-                    for table, slot in zip(counts, found):
+                    for table, slot in zip(counts[1:], found[1:]):
                         np.add.at(table, 2 * slot + value, np.int32(1))
-        if counts[0].any():
+        if occurs.any():
+            # Without a context, a number's bits are the same wherever it stands.
+            node, value, number, _ = _number_bits(np.arange(1, len(occurs)))
+            np.add.at(counts[0], 2 * node.astype(np.int64) + value, occurs[1:][number].astype(np.int32))
             for name, table in zip(CONTEXTS, counts):
                 for k, piece in enumerate(np.split(table, _PIECES)):
                     yield pa.RecordBatch.from_pydict({"key": [f"{name} {k}"], "sums": [packed(piece)]})
@@ -107,31 +134,48 @@ def count_bits(numbers: tuple[np.ndarray, np.ndarray], slots: int):
     return run
 
 
+def distinct_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a zero's and a one's counts in turn, slot by slot: the place of each slot's two counts
+    among the distinct pairs, and these. Most slots have the same few small counts, so places take a
+    quarter of the memory and what follows from the counts is worked out once for each pair."""
+    zeros, ones = counts.reshape(-1, 2).T
+    pairs, places = np.unique(zeros << 32 | ones, return_inverse=True)
+    return places.astype(np.uint16 if len(pairs) <= 1 << 16 else np.uint32), np.stack([pairs >> 32, pairs & 0xFFFFFFFF], 1).astype(np.float32)
+
+
 def _odds_and_level(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     prior = np.float32(_PRIOR)
-    return np.log((ones + prior) / (zeros + prior)), sum((zeros + ones >= least).astype(np.float32) for least in _SEEN)
+    return np.log((ones + prior) / (zeros + prior)), sum((zeros + ones >= least).astype(np.uint8) for least in _SEEN)
+
+
+def _without_one(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds and level of each pair of counts without one of its zeros, then without one of its ones."""
+    left = [_odds_and_level(*np.maximum(pairs - np.eye(2, dtype=np.float32)[value], 0).T) for value in (0, 1)]
+    return tuple(np.stack(both, 1).ravel() for both in zip(*left))
 
 
 class RunningTextModel(CompactTables):
     """``start_from`` must run before texts are scored: it also turns the counts into log-odds."""
 
-    def __init__(self, numbers: tuple[np.ndarray, np.ndarray], slots: int, counts: dict[str, np.ndarray]):
+    def __init__(self, numbers: tuple[np.ndarray, ...], slots: int, counts: dict[str, np.ndarray]):
         self.numbers, self.slots = numbers, slots
-        self.tables = []
+        self.tables, self.pairs = [], []
         for name, n in zip(CONTEXTS, (_NODES, slots, slots)):
             empty = np.zeros(2 * n // _PIECES, np.int64)
-            self.tables.append(np.concatenate([counts.get(f"{name} {k}", empty).astype(np.float32) for k in range(_PIECES)]).reshape(-1, 2))
+            places, pairs = distinct_counts(np.concatenate([counts.get(f"{name} {k}", empty) for k in range(_PIECES)]))
+            self.tables.append(places)
+            self.pairs.append(pairs)
         self.weights = np.tile(np.array([0.6, 0.3, 0.3], np.float32), (_GATES, 1))
 
     def refine(self, batches: Batches) -> Batches:
         """A task over learned texts: the weights it ends with and the number of words behind them.
         Their own occurrences are left out of the counts, so that a context seen once can't predict itself."""
-        weights, size = self.weights.copy(), 0
+        weights, size, without_one = self.weights.copy(), 0, [_without_one(pairs) for pairs in self.pairs]
         for batch in batches:
             for low in range(0, len(batch), _LEARNED_AT_ONCE):
                 for _, _, words in words_by_slice(batch["text"].slice(low, _LEARNED_AT_ONCE), fold_case=True):
                     tokens = Tokens(words, self.numbers)
-                    self._mix(tokens, weights, np.zeros(tokens.texts, np.int64), learning=True)
+                    self._mix(tokens, weights, without_one=without_one)
                     size += len(tokens.text)
         if size:
             yield pa.RecordBatch.from_pydict({"weights": [weights.astype(np.float64).tobytes()], "size": [size]})
@@ -139,7 +183,7 @@ class RunningTextModel(CompactTables):
     def start_from(self, weights: np.ndarray) -> None:
         """Score with these first weights."""
         self.weights = weights.astype(np.float32)
-        self.tables = [np.stack(_odds_and_level(*table.T), 1) for table in self.tables]
+        self.said = [_odds_and_level(*pairs.T) for pairs in self.pairs]
 
     def learn(self, texts: pa.Array) -> None:
         """Learn the first weights from texts at hand."""
@@ -149,36 +193,53 @@ class RunningTextModel(CompactTables):
     def log10_probability(self, words: Words) -> np.ndarray:
         """Of each text, without the spelling of words that have no number."""
         tokens = Tokens(words, self.numbers)
-        return self._mix(tokens, np.tile(self.weights, (tokens.texts, 1)), np.arange(tokens.texts) * _GATES)
-
-    def _mix(self, tokens: Tokens, weights: np.ndarray, first_weights: np.ndarray, learning: bool = False) -> np.ndarray:
-        """Code all texts side by side, some words of each at a time; refines ``weights``, where a
-        text's own begin at its place in ``first_weights``."""
-        total = np.zeros(tokens.texts)
+        # Texts of like length are coded side by side, so that they end together.
+        rank = np.empty(tokens.texts, np.int64)
+        rank[np.argsort(-words.counts(), kind="stable")] = np.arange(tokens.texts)
+        return self._mix(tokens, np.tile(self.weights, (tokens.texts, 1)), rank * _GATES, rank // _SCORED_AT_ONCE)
+
+    def _mix(self, tokens: Tokens, weights: np.ndarray, first_weights: np.ndarray | None = None, group: np.ndarray | None = None,
+             without_one: list | None = None) -> np.ndarray:
+        """Code the texts of a ``group`` (or all) side by side, some words of each at a time; refines
+        ``weights``, where a text's own begin at its place in ``first_weights``. Learned texts share
+        their weights and come with log-odds that leave out the bit at hand.
+
+        What the tables say doesn't depend on the weights, so it is looked up for many steps at once."""
+        total, columns = np.zeros(tokens.texts), np.ascontiguousarray(weights.T)
         step = tokens.place // _STEP
+        if group is not None:
+            step += (group * (int(step.max(initial=0)) + 1))[tokens.text]
         order = np.argsort(step, kind="stable")
         edges = np.append(np.flatnonzero(np.diff(step[order], prepend=-1)), len(order))
-        for low, high in zip(edges[:-1], edges[1:]):
-            slots, value, text = tokens.bits(order[low:high], self.slots)
-            odds, level = [], []
-            for table, slot in zip(self.tables, slots):
-                found = table.take(slot, axis=0)
-                if learning:
-                    found[np.arange(len(slot)), value] -= 1
-                    found = np.stack(_odds_and_level(*np.maximum(found, 0).T), 1)
-                odds.append(found[:, 0])
-                level.append(found[:, 1])
-            gate = (level[1] * (len(_SEEN) + 1) + level[2]).astype(np.int64)
-            own = first_weights[text] + gate
-            sign = (2 * value - 1).astype(np.float32)
-            margin = sum(w * o for w, o in zip(weights.take(own, axis=0).T, odds)) * sign
-            right = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-            total += np.bincount(text, np.log(right), tokens.texts)
-            if high == len(order) and not learning:
-                break
-            slope = sign * (1 - right)
-            used, own = np.unique(own, return_inverse=True) if len(own) < len(weights) else (np.arange(len(weights)), own)
-            steadiness = np.bincount(own, minlength=len(used)) + _STEADINESS
-            for k, o in enumerate(odds):
-                weights[used, k] += _RATE * np.bincount(own, slope * o, len(used)) / steadiness
+        first, said = 0, without_one or self.said
+        while first < len(edges) - 1:
+            last = max(first + 1, int(np.searchsorted(edges, edges[first] + _LOOKED_UP_AT_ONCE, "right")) - 1)
+            chosen = order[edges[first]: edges[last]]
+            slots, value, token = tokens.bits(chosen, self.slots)
+            found = [table[slot] for table, slot in zip(self.tables, slots)]
+            if without_one:
+                found = [2 * place.astype(np.int64) + value for place in found]
+            every_odds = [odds[place] for (odds, _), place in zip(said, found)]
+            gate = said[1][1][found[1]] * np.uint8(len(_SEEN) + 1) + said[2][1][found[2]]
+            text = None if without_one else tokens.text[chosen][token]
+            every_own = gate.astype(np.int64) if without_one else first_weights[text] + gate
+            every_sign = (2 * value - 1).astype(np.float32)
+            every_right = np.empty(len(value), np.float32)
+            cuts = np.searchsorted(token, edges[first: last + 1] - edges[first])
+            for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                own, sign, odds = every_own[low:high], every_sign[low:high], [o[low:high] for o in every_odds]
+                used = columns
+                if not without_one:
+                    base = int(own.min())
+                    own, used = own - base, columns[:, base:]
+                margin = sum(w.take(own, mode="clip") * o for w, o in zip(used, odds)) * sign
+                right = every_right[low:high] = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+                slope = sign * (1 - right)
+                steadiness = np.bincount(own) + _STEADINESS
+                for w, o in zip(used, odds):
+                    w[:len(steadiness)] += _RATE * np.bincount(own, slope * o) / steadiness
+            if not without_one:
+                total += np.bincount(text, np.log(every_right), tokens.texts)
+            first = last
+        weights[:] = columns.T
         return total / np.log(10)
