@@ -72,3 +72,12 @@ def test_components_of_a_long_chain(table):
     chain = [(k, k + 1) for k in range(40)] + [(100, 90), (95, 100), (7, 7)]
     got = {r.node: r.component for r in connected_components(table("a long, b long", chain)).collect()}
     assert got == {**{k: 0 for k in range(41)}, 90: 90, 95: 90, 100: 90}
+
+
+def test_unlike_sets_are_dropped_where_they_meet_the_central_one(table):
+    keys = table("key long, id long", [(key, i) for key in range(3) for i in (1, 2, 3)])
+    sets = table("id long, n long, sketch array<long>", [(1, 100, [-1] * 16), (2, 100, [0] * 16), (3, 100, [0] * 16)])
+    pairs = near_duplicates._with_centres(keys, sets, table("node long, component long", []), 75)
+    joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line and "NOT (component" in line]
+    assert joins and all("bit_count" in line for line in joins)
+    assert [tuple(r) for r in pairs.collect()] == [(3, 2)]

@@ -123,10 +123,11 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return materialize(over_batches(both.select("a", "b", "text_a", "text_b"), _compare(size, percent), "a long, b long"), "links")
 
 
-def _open_keys(keys: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``keys`` with the component of each set, and the keys that sets of several components share."""
+def _open_sets(keys: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """``keys`` that sets of several components share, with the component, size and sketch of each set, stored."""
     placed = keys.join(components, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    return placed, placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return materialize(placed.join(materialize(apart, "open_keys"), "key").join(sets.select("id", "n", "sketch"), "id"), "open_sets")
 
 
 def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -134,25 +135,20 @@ def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, perce
 
     Of the sets with one signature, that is central which shares signatures with most others: near
     copies are closer to the text they vary than to one another. A set that has several central
-    ones nearby is paired with the nearest."""
-    placed, apart = _open_keys(keys, components)
-    placed = materialize(placed.join(apart, "key"), "open_sets")
+    ones nearby is paired with the nearest. The join itself compares sketches here too."""
+    placed = _open_sets(keys, sets, components)
     shared = placed.join(placed.groupBy("key").agg(F.count("*").alias("size")), "key").groupBy("id").agg(F.sum("size").alias("shared"))
-    central = F.max_by(F.struct(F.col("id").alias("b"), F.col("component").alias("other")), F.struct("shared", "id"))
+    central = F.max_by(F.struct("id", "component", "n", "sketch"), F.struct("shared", "id"))
     centres = placed.join(shared, "id").groupBy("key").agg(central.alias("centre")).select("key", "centre.*")
-    pairs = placed.join(centres, "key").where("component <> other").select(F.col("id").alias("a"), "b").distinct()
-    near = (pairs.join(sets.alias("l"), F.col("a") == F.col("l.id")).join(sets.alias("r"), F.col("b") == F.col("r.id"))
-            .where(_may_be_similar("l", "r", percent)))
-    nearest = near.groupBy("a").agg(F.min_by("b", F.struct(_distance("l", "r"), F.col("b"))).alias("b"))
+    near = placed.alias("l").join(centres.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") != F.col("r.component")) & _may_be_similar("l", "r", percent))
+    nearest = near.groupBy(F.col("l.id").alias("a")).agg(F.min_by("r.id", F.struct(_distance("l", "r"), F.col("r.id"))).alias("b"))
     return nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _across_components(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that share a signature but no component yet. The join itself compares
     their sketches, so pairs that can't be similar are never emitted."""
-    placed, apart = _open_keys(keys, components)
-    placed = placed.join(materialize(apart, "open_keys"), "key").join(sets.select("id", "n", "sketch"), "id")
-    placed = materialize(placed, "open_sets")
+    placed = _open_sets(keys, sets, components)
     return (placed.alias("l").join(placed.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")) & _may_be_similar("l", "r", percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
 
