@@ -1,9 +1,10 @@
 import random
 import re
 
-from trailwatch.llm import near_duplicates
+from trailwatch.llm import components, near_duplicates
 from trailwatch.llm.components import connected_components
 from trailwatch.llm.near_duplicates import near_duplicate_groups
+from trailwatch.operators.lineage import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -81,3 +82,26 @@ def test_unlike_sets_are_dropped_where_they_meet_the_central_one(table):
     joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line and "NOT (component" in line]
     assert joins and all("bit_count" in line for line in joins)
     assert [tuple(r) for r in pairs.collect()] == [(3, 2)]
+
+
+def test_small_tables_are_stored_in_few_files(spark):
+    """However many partitions a shuffle has, its few rows don't get a file each."""
+    scattered = spark.range(1000).repartition(100)
+    stored = materialize(scattered, "few_files", rows=1000)
+    assert stored.count() == 1000 and len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_links_are_stored_in_few_files(spark, table, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "materialize", lambda *rest: (stored.append(materialize(*rest)), stored[-1])[1])
+    chain = table("a long, b long", [(k, k + 1) for k in range(300)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = components.connected_components(chain, 300).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(got) == 301 and {r.component for r in got} == {0}
+    assert max(len(s.inputFiles()) for s in stored) <= spark.sparkContext.defaultParallelism

@@ -113,30 +113,30 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_distance(a, b) * (100 + percent) <= (n + m) * (100 - percent))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int, rows: int | None = None) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose texts are similar enough, stored."""
-    pairs = materialize(pairs.distinct(), "candidate_pairs")
+    pairs = materialize(pairs.distinct(), "candidate_pairs", rows)
     needed = materialize(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "candidate_texts")
     needed = needed.dropDuplicates(["id"])
     both = (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return materialize(over_batches(both.select("a", "b", "text_a", "text_b"), _compare(size, percent), "a long, b long"), "links")
+    return materialize(over_batches(both.select("a", "b", "text_a", "text_b"), _compare(size, percent), "a long, b long"), "links", rows)
 
 
-def _open_sets(keys: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _open_sets(keys: DataFrame, sets: DataFrame, components: DataFrame, rows: int | None = None) -> DataFrame:
     """``keys`` that sets of several components share, with the component, size and sketch of each set, stored."""
     placed = keys.join(components, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    return materialize(placed.join(materialize(apart, "open_keys"), "key").join(sets.select("id", "n", "sketch"), "id"), "open_sets")
+    return materialize(placed.join(materialize(apart, "open_keys", rows), "key").join(sets.select("id", "n", "sketch"), "id"), "open_sets", rows)
 
 
-def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int, rows: int | None = None) -> DataFrame:
     """A candidate pair for each set that shares a signature with a central one of another component.
 
     Of the sets with one signature, that is central which shares signatures with most others: near
     copies are closer to the text they vary than to one another. A set that has several central
     ones nearby is paired with the nearest. The join itself compares sketches here too."""
-    placed = _open_sets(keys, sets, components)
+    placed = _open_sets(keys, sets, components, rows)
     shared = placed.join(placed.groupBy("key").agg(F.count("*").alias("size")), "key").groupBy("id").agg(F.sum("size").alias("shared"))
     central = F.max_by(F.struct("id", "component", "n", "sketch"), F.struct("shared", "id"))
     centres = placed.join(shared, "id").groupBy("key").agg(central.alias("centre")).select("key", "centre.*")
@@ -145,10 +145,10 @@ def _with_centres(keys: DataFrame, sets: DataFrame, components: DataFrame, perce
     return nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
-def _across_components(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _across_components(keys: DataFrame, sets: DataFrame, components: DataFrame, percent: int, rows: int | None = None) -> DataFrame:
     """Candidate pairs that share a signature but no component yet. The join itself compares
     their sketches, so pairs that can't be similar are never emitted."""
-    placed = _open_sets(keys, sets, components)
+    placed = _open_sets(keys, sets, components, rows)
     return (placed.alias("l").join(placed.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")) & _may_be_similar("l", "r", percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
 
@@ -165,32 +165,33 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sketches = materialize(over_batches(texts, _sketch(shingle_words, percent / 100),
                                         "id long, n long, digest binary, sketch array<long>, signatures array<long>"), "sketches")
+    rows = sketches.count()
     # Equal sets are linked as they are: one of them stands for all.
-    classes = materialize(sketches.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first_id")), "equal_sets")
+    classes = materialize(sketches.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first_id")), "equal_sets", rows)
     sets = sketches.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     keys = sets.select("id", F.explode("signatures").alias("key"))
 
     # Compare each set with the first of those that share a signature.
-    shared = materialize(keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("key", "b"), "shared_keys")
-    keys = materialize(keys.join(shared, "key"), "keys")
+    shared = materialize(keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("key", "b"), "shared_keys", rows)
+    keys = materialize(keys.join(shared, "key"), "keys", rows)
     sketched = sets.select("id", "n", "sketch")
     stars = keys.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     stars = (stars.join(sketched.alias("l"), F.col("a") == F.col("l.id")).join(sketched.alias("r"), F.col("b") == F.col("r.id"))
              .where(_may_be_similar("l", "r", percent)).select("a", "b"))
-    links = _linked(stars, texts, shingle_words, percent)
-    components = connected_components(links)
+    links = _linked(stars, texts, shingle_words, percent, rows)
+    components = connected_components(links, rows)
     # Near copies may be too far from that one and still be linked through others. Comparing each
     # with one central set joins most, at a cost in step with their number.
-    while not (more := _linked(_with_centres(keys.select("key", "id"), sketched, components, percent), texts, shingle_words, percent)).isEmpty():
+    while not (more := _linked(_with_centres(keys.select("key", "id"), sketched, components, percent, rows), texts, shingle_words, percent, rows)).isEmpty():
         links = links.union(more)
-        components = connected_components(links)
+        components = connected_components(links, rows)
     # Then compare all that share a signature and are still apart.
-    more = _linked(_across_components(keys.select("key", "id"), sketched, components, percent), texts, shingle_words, percent)
+    more = _linked(_across_components(keys.select("key", "id"), sketched, components, percent, rows), texts, shingle_words, percent, rows)
     if not more.isEmpty():
-        components = connected_components(links.union(more))
+        components = connected_components(links.union(more), rows)
 
     placed = materialize(classes.join(components, F.col("first_id") == F.col("node"), "left")
-                         .select("digest", F.coalesce("component", "first_id").alias("component")), "placed_sets")
+                         .select("digest", F.coalesce("component", "first_id").alias("component")), "placed_sets", rows)
     return (sketches.select("id", "n", "digest").join(placed, "digest", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text taken through the arrays at once; a longer document is taken alone.
-SLICE_BYTES = 1 << 20
+# Bytes of text taken through the arrays at once; a longer document is taken alone. Each byte
+# needs dozens in arrays, which a Python worker keeps for its next task.
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
 _WINDOW_BASE = 0xC2B2AE3D27D4EB4F
 
@@ -40,7 +41,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, n: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(-(-n // SLICE_BYTES) * SLICE_BYTES + 1, base, dtype=np.uint64)
         table[0] = 1
         table = np.cumprod(table, dtype=np.uint64)
         if n <= 8 * SLICE_BYTES:
@@ -123,9 +124,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHIT
 
 
 def words_by_slice(column: pa.Array, between: np.ndarray = WHITE_SPACE,
-                   fold_case: bool = False) -> Iterator[tuple[int, int, Words]]:
+                   fold_case: bool = False, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
     """Words of a text column, a slice of texts (low, high) at a time."""
     data, offsets = column_bytes(column)
-    for low, high in slices(offsets):
+    for low, high in slices(offsets, limit):
         part = offsets[low: high + 1]
         yield low, high, find_words(data[part[0]: part[-1]], part - part[0], between, fold_case)
