@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwatch.llm.running_text import END_HASH, NUMBERED_WORDS, RunningTextModel, count_bits, distinct_counts, numbered, table_slots
+from trailwatch.llm.running_text import END_HASH, NUMBERED_WORDS, TEXT_BYTES, RunningTextModel, count_bits, distinct_counts, numbered, table_slots
 from trailwatch.llm.tasks import Batches, CompactTables, crc32_remainder, mean_weights, over_batches, packed, summed
 from trailwatch.llm.word_arrays import column_bytes, mixed, words_by_slice
 from trailwatch.operators.lineage import materialize
@@ -170,7 +170,7 @@ def _distinct_words(batches: Batches) -> Batches:
     for batch in batches:
         learned = batch["learned"].to_numpy(zero_copy_only=False)
         held.append((np.array([END_HASH], np.uint64), np.array([learned.sum()]), pa.array([b""], pa.binary())))
-        for low, high, words in words_by_slice(batch["text"], fold_case=True):
+        for low, high, words in words_by_slice(batch["text"], fold_case=True, limit=TEXT_BYTES):
             hashes, first, group = np.unique(words.hashes, return_index=True, return_inverse=True)
             counts = np.bincount(group, learned[low:high].astype(float)[words.text_of_word()], len(hashes))
             data = words.data.copy()
@@ -212,7 +212,7 @@ def _tokens_by_part(parts: int, model: RunningTextModel):
         held, count, size, name = [], 0, 0, 0
         for batch in batches:
             ids, places = batch["row"].to_numpy(), batch["place"]
-            for low, high, words in words_by_slice(batch["text"], fold_case=True):
+            for low, high, words in words_by_slice(batch["text"], fold_case=True, limit=TEXT_BYTES):
                 n = high - low
                 if not held:
                     # The stored place of its first row names a batch: no other has it, and it is the same when a task runs again.

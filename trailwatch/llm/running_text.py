@@ -26,6 +26,8 @@ _NODES = 1 << 19
 _LEAST_SLOTS, _MOST_SLOTS = 1 << 20, 1 << 21
 # Tables travel in pieces, which are added up apart from each other.
 _PIECES = 16
+# Bytes of texts taken at once: enough for many of them to be coded side by side.
+TEXT_BYTES = 1 << 20
 # A text's weights change after so many words.
 _STEP = 32
 # Words whose bits are counted at once: few enough for a processor's cache.
@@ -116,7 +118,7 @@ def count_bits(numbers: tuple[np.ndarray, ...], slots: int):
     def run(batches: Batches) -> Batches:
         counts, occurs = [np.zeros(2 * n, np.int32) for n in (_NODES, slots, slots)], np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for _, _, words in words_by_slice(batch["text"], fold_case=True):
+            for _, _, words in words_by_slice(batch["text"], fold_case=True, limit=TEXT_BYTES):
                 tokens = Tokens(words, numbers)
                 occurs += np.bincount(tokens.number, minlength=len(occurs))
                 for low in range(0, len(tokens.text), _COUNTED_AT_ONCE):
@@ -173,7 +175,7 @@ class RunningTextModel(CompactTables):
         weights, size, without_one = self.weights.copy(), 0, [_without_one(pairs) for pairs in self.pairs]
         for batch in batches:
             for low in range(0, len(batch), _LEARNED_AT_ONCE):
-                for _, _, words in words_by_slice(batch["text"].slice(low, _LEARNED_AT_ONCE), fold_case=True):
+                for _, _, words in words_by_slice(batch["text"].slice(low, _LEARNED_AT_ONCE), fold_case=True, limit=TEXT_BYTES):
                     tokens = Tokens(words, self.numbers)
                     self._mix(tokens, weights, without_one=without_one)
                     size += len(tokens.text)
@@ -216,11 +218,13 @@ class RunningTextModel(CompactTables):
             last = max(first + 1, int(np.searchsorted(edges, edges[first] + _LOOKED_UP_AT_ONCE, "right")) - 1)
             chosen = order[edges[first]: edges[last]]
             slots, value, token = tokens.bits(chosen, self.slots)
-            found = [table[slot] for table, slot in zip(self.tables, slots)]
+            found = [table.take(slot, mode="clip").astype(np.int64) for table, slot in zip(self.tables, slots)]
             if without_one:
-                found = [2 * place.astype(np.int64) + value for place in found]
-            every_odds = [odds[place] for (odds, _), place in zip(said, found)]
-            gate = said[1][1][found[1]] * np.uint8(len(_SEEN) + 1) + said[2][1][found[2]]
+                for place in found:
+                    place *= 2
+                    place += value
+            every_odds = [odds.take(place, mode="clip") for (odds, _), place in zip(said, found)]
+            gate = said[1][1].take(found[1], mode="clip") * np.uint8(len(_SEEN) + 1) + said[2][1].take(found[2], mode="clip")
             text = None if without_one else tokens.text[chosen][token]
             every_own = gate.astype(np.int64) if without_one else first_weights[text] + gate
             every_sign = (2 * value - 1).astype(np.float32)
@@ -232,9 +236,15 @@ class RunningTextModel(CompactTables):
                 if not without_one:
                     base = int(own.min())
                     own, used = own - base, columns[:, base:]
-                margin = sum(w.take(own, mode="clip") * o for w, o in zip(used, odds)) * sign
-                right = every_right[low:high] = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-                slope = sign * (1 - right)
+                margin = used[0].take(own, mode="clip") * odds[0]
+                for w, o in zip(used[1:], odds[1:]):
+                    margin += w.take(own, mode="clip") * o
+                margin *= sign
+                # The logistic function, in place.
+                right = np.exp(np.negative(np.clip(margin, -30, 30, out=margin), out=margin), out=margin)
+                right += 1
+                np.reciprocal(right, out=every_right[low:high])
+                slope = sign * (1 - every_right[low:high])
                 steadiness = np.bincount(own) + _STEADINESS
                 for w, o in zip(used, odds):
                     w[:len(steadiness)] += _RATE * np.bincount(own, slope * o) / steadiness
