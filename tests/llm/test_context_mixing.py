@@ -2,12 +2,13 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from trailwatch.llm.context_mixing import MixingModel, document_likelihood, score_texts
+from trailwatch.llm.context_mixing import MixingModel, _tokens_by_part, document_likelihood, score_texts
 from trailwatch.llm.running_text import END_HASH, RunningTextModel, Tokens, count_bits, numbered, table_slots
 from trailwatch.llm.tasks import mean_weights, unpacked
 from trailwatch.llm.word_arrays import words_by_slice
@@ -151,3 +152,22 @@ def test_tables_are_read_for_many_steps_at_once(monkeypatch):
     monkeypatch.setattr(Tokens, "bits", lambda self, *rest: (calls.append(1), bits(self, *rest))[1])
     _log10(model, [text])
     assert len(calls) < 10
+
+
+def test_more_parts_take_no_more_passes_over_the_words():
+    """Made-up texts of 300,000 words, dealt to a few parts and to thousands, as a large corpus has."""
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(3000)) for _ in range(100)]
+    model = _running_model(texts[:2])
+    model.log10_probability = lambda words: np.zeros(len(words.first) - 1)
+    batch = pa.RecordBatch.from_pydict({"row": range(100), "place": range(100), "text": texts})
+    seconds = []
+    for parts in (16, 4000):
+        start = time.process_time()
+        rows = [r for b in _tokens_by_part(parts, model)(iter([batch])) for r in b.to_pylist()]
+        seconds.append(time.process_time() - start)
+        hashes = [np.frombuffer(r["hashes"], np.uint64) for r in rows]
+        assert sum(np.frombuffer(r["runs"], np.uint32).sum() for r in rows) == 300_100
+        assert all(((h >> np.uint64(32)) % np.uint64(parts) == r["part"]).all() for h, r in zip(hashes, rows))
+        assert len(np.unique(np.concatenate(hashes))) == sum(map(len, hashes)) == 5001
+    assert seconds[1] < 8 * seconds[0], seconds

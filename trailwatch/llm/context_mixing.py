@@ -41,6 +41,9 @@ _GATES = np.array([1, 3, 10, 100])
 _RATE, _PASSES = 0.3, 3
 # The weights change after so many bits.
 _STEP_BITS = 1 << 13
+# For each byte: the bits before each of its own (after a leading one), spread, and the bits themselves.
+_NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+_VALUES = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 _WORD_END, _TEXT_END = 32, 10
 # Bytes of text that a task should count at least, as each sends whole tables.
 _COUNTED_BYTES, _LEAST_COUNTING_TASKS = 64 << 20, 6
@@ -67,10 +70,12 @@ def _bits(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     so_far = before[:-1] - before[np.append(0, ends[:-1] + 1)][word] if n else before[:-1]
     two = back[0] | back[1] << np.uint64(9)
     contexts = [back[0], two, two | back[2] << np.uint64(18), so_far + place.astype(np.uint64)]
-    node = np.stack([(symbols | np.uint16(256)) >> (8 - bit) for bit in range(8)], 1).astype(np.uint64)
-    slots = np.stack([((mixed(c + np.uint64(k << 60))[:, None] + node * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(17)) & np.uint64(_SLOTS - 1)
-                      for k, c in enumerate(contexts)]).reshape(len(CONTEXTS), -1).astype(np.int64)
-    return slots, ((symbols[:, None] >> np.arange(7, -1, -1)) & 1).ravel().astype(np.int64), np.repeat(word, 8)
+    node, slots = _NODES.take(symbols, 0), np.empty((len(CONTEXTS), len(symbols), 8), np.uint64)
+    for k, (found, context) in enumerate(zip(slots, contexts)):
+        np.add(mixed(context + np.uint64(k << 60))[:, None], node, out=found)
+        found >>= np.uint64(17)
+        found &= np.uint64(_SLOTS - 1)
+    return slots.view(np.int64).reshape(len(CONTEXTS), -1), _VALUES.take(symbols, 0).ravel(), np.repeat(word, 8)
 
 
 def _parts(words: pa.Array):
@@ -90,12 +95,12 @@ def _parts(words: pa.Array):
 
 
 def _count_bits(batches: Batches) -> Batches:
-    counts = np.zeros((len(CONTEXTS), 2 * _SLOTS), np.int64)
+    counts = np.zeros((len(CONTEXTS), 2 * _SLOTS), np.int32)
     for batch in batches:
         for words, _ in _parts(batch["word"]):
             slots, bit, _ = _bits(words)
-            for k in range(len(CONTEXTS)):
-                np.add.at(counts[k], 2 * slots[k] + bit, 1)
+            for row, slot in zip(counts, slots):
+                np.add.at(row, 2 * slot + bit, np.int32(1))
     if counts.any():
         for name, row in zip(CONTEXTS, counts):
             for k, piece in enumerate(np.split(row, _PIECES)):
@@ -125,27 +130,31 @@ class MixingModel(CompactTables):
 
     def _odds(self, slots, said, bit=None):
         """Each context's log-odds of a one, and the gate, for every bit; ``bit`` if it is left out."""
-        found = [places[slot] for places, slot in zip(self.tables, slots)]
+        found = [places.take(slot, mode="clip").astype(np.int64) for places, slot in zip(self.tables, slots)]
         if bit is not None:
-            found = [2 * place.astype(np.int64) + bit for place in found]
-        return [odds[place] for (odds, _), place in zip(said, found)], said[-1][1][found[-1]]
+            for place in found:
+                place *= 2
+                place += bit
+        return [odds.take(place, mode="clip") for (odds, _), place in zip(said, found)], said[-1][1].take(found[-1], mode="clip")
 
     def refine(self, batches: Batches) -> Batches:
         """A task over learned words: the weights it ends with and the number of bits behind them."""
-        columns, size, said = np.ascontiguousarray(self.weights.T), 0, self._said(left_out=True)
+        weights, size, said = self.weights.copy(), 0, self._said(left_out=True)
         for batch in batches:
             for words, _ in _parts(batch["word"]):
                 slots, bit, _ = _bits(words)
                 odds, gate = self._odds(slots, said, bit)
-                for low in [*range(0, len(bit), _STEP_BITS)] * _PASSES:
-                    own, at = [o[low: low + _STEP_BITS] for o in odds], gate[low: low + _STEP_BITS]
-                    p = 1 / (1 + np.exp(-sum(w[at] * o for w, o in zip(columns, own))))
-                    slope, seen = bit[low: low + _STEP_BITS] - p, np.bincount(at, minlength=columns.shape[1]) + 20
-                    for w, o in zip(columns, own):
-                        w += _RATE * np.bincount(at, o * slope, len(w)) / seen
+                # A step's bits of one gate lie together: one product mixes them and one gives their slope.
+                group = (np.arange(len(bit)) // _STEP_BITS * len(weights) + gate).astype(np.uint16)
+                order, ends = np.argsort(group, kind="stable"), np.cumsum(np.bincount(group)).tolist()
+                odds, value = np.stack([o.take(order) for o in odds]), bit.take(order).astype(np.float64)
+                for k, (low, high) in [*enumerate(zip([0, *ends], ends))] * _PASSES:
+                    if low < high:
+                        own, w = odds[:, low:high], weights[k % len(weights)]
+                        w += _RATE * (own @ (value[low:high] - 1 / (1 + np.exp(-(w @ own))))) / (high - low + 20)
                 size += len(bit)
         if size:
-            yield pa.RecordBatch.from_pydict({"weights": [columns.T.tobytes()], "size": [size]})
+            yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "size": [size]})
 
     def log10_probability(self, words: pa.Array) -> np.ndarray:
         slots, bit, word = _bits(words)
@@ -171,8 +180,11 @@ def _distinct_words(batches: Batches) -> Batches:
         learned = batch["learned"].to_numpy(zero_copy_only=False)
         held.append((np.array([END_HASH], np.uint64), np.array([learned.sum()]), pa.array([b""], pa.binary())))
         for low, high, words in words_by_slice(batch["text"], fold_case=True, limit=TEXT_BYTES):
-            hashes, first, group = np.unique(words.hashes, return_index=True, return_inverse=True)
-            counts = np.bincount(group, learned[low:high].astype(float)[words.text_of_word()], len(hashes))
+            order = np.argsort(words.hashes)
+            hashes = words.hashes[order]
+            new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+            hashes, first = hashes[new], order[new]
+            counts = np.add.reduceat(learned[low:high].astype(np.int64)[words.text_of_word()][order], new) if len(new) else new
             data = words.data.copy()
             data[(data >= 65) & (data <= 90)] += 32
             data = data.tobytes()
@@ -193,10 +205,13 @@ def _tokens_by_part(parts: int, model: RunningTextModel):
     def rows(held, name):
         ids, hashes, text, running = (np.concatenate(c) for c in zip(*held))
         order = np.argsort(hashes)
+        part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)[order]
+        # Each part's words lie together, so more parts take no more passes.
+        order = order[np.argsort(part, kind="stable")]
         hashes, text = hashes[order], text[order].astype(np.uint32)
-        part = (hashes >> np.uint64(32)) % np.uint64(parts)
-        for k in range(parts):
-            at = part == np.uint64(k)
+        ends = np.cumsum(np.bincount(part, minlength=parts)).tolist()
+        for k, (low, high) in enumerate(zip([0, *ends], ends)):
+            at = slice(low, high)
             own = hashes[at]
             new = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.empty(0, np.int64)
             runs = np.diff(np.append(new, len(own))).astype(np.uint32)

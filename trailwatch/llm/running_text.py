@@ -40,6 +40,8 @@ _SCORED_AT_ONCE = 64
 _SEEN = (1, 4, 20)
 _GATES = (len(_SEEN) + 1) ** 2
 _PRIOR, _RATE, _STEADINESS = 0.3, 0.5, 300
+# Odds against a bit's value, as a logarithm, go no higher.
+_MOST_ODDS = np.float32(30)
 # So many texts refine the first weights side by side.
 _LEARNED_AT_ONCE = 64
 
@@ -60,18 +62,26 @@ def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return hashes[order], (order + 2).astype(np.int64), by_start, by_number
 
 
-def _number_bits(number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every bit of the numbers: the bits before it (after a leading one), its value, its number's
-    place; and how many bits each number has."""
-    after_first = np.frexp(number.astype(np.float64))[1].astype(np.int64) - 1
-    size = 4 + after_first
-    # A leading one, the length, then the number without its first bit.
-    code = ((16 + after_first << after_first) + number - (1 << after_first)).astype(np.int32)
-    token = np.repeat(np.arange(len(number)), size)
-    upto = np.repeat(np.cumsum(size, dtype=np.int32) - np.int32(1), size)
-    upto -= np.arange(len(token), dtype=np.int32)
-    np.right_shift(np.repeat(code, size), upto, out=upto)
-    return upto >> 1, upto & 1, token, size
+# How many bits each number has, and these: a leading one, the length, then the number without its first bit.
+_SIZES = np.frexp(np.arange(1 << 16).astype(np.float64))[1].astype(np.int64) + 3
+_SIZES[0] = 0
+_CODES = np.arange(1 << 16)
+_CODES[1:] += (15 + _SIZES[1:] - 4) << (_SIZES[1:] - 4)
+_CODES = _CODES.astype(np.int32)
+
+
+def _number_bits(number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every bit of the numbers: the bits before it (after a leading one) and its value; and how
+    many bits each number has."""
+    size = _SIZES.take(number)
+    ends = np.cumsum(size, dtype=np.int32)
+    after = np.repeat(ends - np.int32(1), size)
+    after -= np.arange(len(after), dtype=np.int32)
+    node = np.repeat(_CODES.take(number), size)
+    node >>= after
+    value = node & np.int32(1)
+    node >>= 1
+    return node, value, size
 
 
 class Tokens:
@@ -98,8 +108,8 @@ class Tokens:
             self.number[others] = np.where(known[at] == hashes[others], number[at], 1)
 
     def bits(self, chosen: np.ndarray, slots: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """For every bit of the chosen words' numbers: its slot in each table, its value, its place in ``chosen``."""
-        node, value, token, size = _number_bits(self.number[chosen])
+        """For every bit of the chosen words' numbers: its slot in each table and its value; and how many bits each word has."""
+        node, value, size = _number_bits(self.number[chosen])
         spread = node.view(np.uint32) * np.uint32(0x9E3779B9)
         shift = np.uint32(33 - slots.bit_length())
         found = [node.astype(np.int64)]
@@ -109,7 +119,7 @@ class Tokens:
             hashed *= np.uint32(0x85EBCA6B)
             hashed >>= shift
             found.append(hashed.astype(np.int64))
-        return found, value, token
+        return found, value, size
 
 
 def count_bits(numbers: tuple[np.ndarray, ...], slots: int):
@@ -127,8 +137,8 @@ def count_bits(numbers: tuple[np.ndarray, ...], slots: int):
                         np.add.at(table, 2 * slot + value, np.int32(1))
         if occurs.any():
             # Without a context, a number's bits are the same wherever it stands.
-            node, value, number, _ = _number_bits(np.arange(1, len(occurs)))
-            np.add.at(counts[0], 2 * node.astype(np.int64) + value, occurs[1:][number].astype(np.int32))
+            node, value, size = _number_bits(np.arange(1, len(occurs)))
+            np.add.at(counts[0], 2 * node.astype(np.int64) + value, np.repeat(occurs[1:], size).astype(np.int32))
             for name, table in zip(CONTEXTS, counts):
                 for k, piece in enumerate(np.split(table, _PIECES)):
                     yield pa.RecordBatch.from_pydict({"key": [f"{name} {k}"], "sums": [packed(piece)]})
@@ -211,13 +221,14 @@ class RunningTextModel(CompactTables):
         step = tokens.place // _STEP
         if group is not None:
             step += (group * (int(step.max(initial=0)) + 1))[tokens.text]
-        order = np.argsort(step, kind="stable")
+        # NumPy sorts short integers several times as fast.
+        order = np.argsort(step.astype(np.uint16) if step.max(initial=0) < 1 << 16 else step, kind="stable")
         edges = np.append(np.flatnonzero(np.diff(step[order], prepend=-1)), len(order))
         first, said = 0, without_one or self.said
         while first < len(edges) - 1:
             last = max(first + 1, int(np.searchsorted(edges, edges[first] + _LOOKED_UP_AT_ONCE, "right")) - 1)
             chosen = order[edges[first]: edges[last]]
-            slots, value, token = tokens.bits(chosen, self.slots)
+            slots, value, size = tokens.bits(chosen, self.slots)
             found = [table.take(slot, mode="clip").astype(np.int64) for table, slot in zip(self.tables, slots)]
             if without_one:
                 for place in found:
@@ -225,31 +236,37 @@ class RunningTextModel(CompactTables):
                     place += value
             every_odds = [odds.take(place, mode="clip") for (odds, _), place in zip(said, found)]
             gate = said[1][1].take(found[1], mode="clip") * np.uint8(len(_SEEN) + 1) + said[2][1].take(found[2], mode="clip")
-            text = None if without_one else tokens.text[chosen][token]
-            every_own = gate.astype(np.int64) if without_one else first_weights[text] + gate
-            every_sign = (2 * value - 1).astype(np.float32)
+            starts = edges[first:last] - edges[first]
+            if without_one:
+                every_own, bases = gate.astype(np.int64), [0] * len(starts)
+            else:
+                # Places of weights count from the first that a step uses.
+                text = tokens.text[chosen]
+                own = first_weights[text]
+                bases = np.minimum.reduceat(own, starts)
+                every_own = np.repeat(own - np.repeat(bases, np.diff(edges[first: last + 1])), size)
+                every_own += gate
+            against = (1 - 2 * value).astype(np.float32)
             every_right = np.empty(len(value), np.float32)
-            cuts = np.searchsorted(token, edges[first: last + 1] - edges[first])
-            for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                own, sign, odds = every_own[low:high], every_sign[low:high], [o[low:high] for o in every_odds]
-                used = columns
-                if not without_one:
-                    base = int(own.min())
-                    own, used = own - base, columns[:, base:]
+            ends = np.cumsum(size)
+            cuts = [*(ends - size)[starts].tolist(), len(value)]
+            for base, low, high in zip(bases, cuts[:-1], cuts[1:]):
+                own, sign, odds, used = every_own[low:high], against[low:high], [o[low:high] for o in every_odds], columns[:, base:]
                 margin = used[0].take(own, mode="clip") * odds[0]
                 for w, o in zip(used[1:], odds[1:]):
                     margin += w.take(own, mode="clip") * o
-                margin *= sign
                 # The logistic function, in place.
-                right = np.exp(np.negative(np.clip(margin, -30, 30, out=margin), out=margin), out=margin)
-                right += 1
-                np.reciprocal(right, out=every_right[low:high])
-                slope = sign * (1 - every_right[low:high])
+                margin *= sign
+                np.exp(np.minimum(margin, _MOST_ODDS, out=margin), out=margin)
+                margin += 1
+                right = np.reciprocal(margin, out=every_right[low:high])
+                slope = np.subtract(right, 1, out=margin)
+                slope *= sign
                 steadiness = np.bincount(own) + _STEADINESS
                 for w, o in zip(used, odds):
                     w[:len(steadiness)] += _RATE * np.bincount(own, slope * o) / steadiness
             if not without_one:
-                total += np.bincount(text, np.log(every_right), tokens.texts)
+                total += np.bincount(text, np.add.reduceat(np.log(every_right), ends - size, dtype=np.float64), tokens.texts)
             first = last
         weights[:] = columns.T
         return total / np.log(10)
